@@ -135,5 +135,9 @@ def rule_rank(reason: Column | str) -> Column:
 
 
 def rule_name(rank: Column | str) -> Column:
-    """Inverse of :func:`rule_rank`."""
-    return F.element_at(F.array(*[F.lit(r) for r in RULES]), _col(rank) + 1)
+    """Inverse of :func:`rule_rank`; null for a null rank."""
+    c = _col(rank)
+    expr = F.lit(None).cast("string")
+    for i, name in reversed(list(enumerate(RULES))):
+        expr = F.when(c == i, F.lit(name)).otherwise(expr)
+    return expr

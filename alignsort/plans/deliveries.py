@@ -53,7 +53,7 @@ def upsert_sorted_by_path(deliveries: DataFrame, lines: DataFrame, table_path: s
     ``file_id``) replaces the path's rows when it is newer than the delivery the
     table holds; invalid and empty deliveries change nothing.  The table holds
     ``path, file_id, landed_at, seq, line`` partitioned by ``path_key`` (a SHA-256
-    of the path).  Re-running a batch leaves the table unchanged.  Returns the
+    of the path), plus a version row with ``seq`` 0 per path.  Re-running a batch leaves the table unchanged.  Returns the
     number of paths replaced.
     """
     spark = lines.sparkSession
@@ -75,17 +75,15 @@ def upsert_sorted_by_path(deliveries: DataFrame, lines: DataFrame, table_path: s
         "path", F.col("_new.file_id").alias("file_id"), F.col("_new.landed_at").alias("landed_at")
     )
     chosen_lines = lines.join(chosen.select("file_id"), "file_id", "left_semi")
-    rows = (
-        sorted_by_file(chosen_lines)
-        .join(chosen, "file_id")
-        .select(
-            "path",
-            "file_id",
-            "landed_at",
-            "seq",
-            "line",
-            F.sha2("path", 256).alias("path_key"),
-        )
+    records = sorted_by_file(chosen_lines).join(chosen, "file_id")
+    # One version row (seq 0) per replaced path, so a delivery without records
+    # still replaces the path's folder and records which delivery it holds.
+    versions = chosen.select(
+        "file_id", F.lit(0).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("line"),
+        "path", "landed_at",
+    )
+    rows = records.select("file_id", "seq", "line", "path", "landed_at").unionByName(versions).select(
+        "path", "file_id", "landed_at", "seq", "line", F.sha2("path", 256).alias("path_key")
     )
     n_paths = chosen.count()
     if n_paths:
@@ -99,8 +97,12 @@ def upsert_sorted_by_path(deliveries: DataFrame, lines: DataFrame, table_path: s
 
 
 def sorted_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The per-path sorted table: ``path, file_id, seq, line``."""
-    return spark.read.parquet(table_path).select("path", "file_id", "seq", "line")
+    """The per-path sorted table: ``path, file_id, seq, line`` (version rows left out)."""
+    return (
+        spark.read.parquet(table_path)
+        .where(F.col("seq") > 0)
+        .select("path", "file_id", "seq", "line")
+    )
 
 
 def overwrite_sorted_output(lines: DataFrame, path: str, n: int | None = None) -> None:
