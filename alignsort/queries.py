@@ -18,6 +18,7 @@ from alignsort.plans import coordinate, deliveries, position, reports, requests
 from alignsort.session import new_work_dir
 from alignsort.sources import tables
 from alignsort.sources.text import read_parts
+from alignsort.streaming import jobs as streaming
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,3 +382,48 @@ def merge_sample_files_by_coordinate(spark: SparkSession, tables_dir: str) -> Da
     return deliveries.merge_sample_files_by_coordinate(
         _deliveries(spark, tables_dir), _lines(spark, tables_dir)
     )
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def _glob(tables_dir: str, table: str) -> str:
+    # A file stream source reads folders or globs; this matches exactly one table file.
+    return f"{tables_dir}/{table[:-1]}[{table[-1]}].parquet"
+
+
+def stream_records_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-file line and record counts, fed by streaming the landing lines."""
+    work = new_work_dir(spark, "stream-counts")
+    query = streaming.start_records_per_file(
+        streaming.read_line_stream(spark, _glob(tables_dir, "sam_lines")),
+        f"{work}/counts",
+        f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/counts").select("file_id", "n_lines", "n_records")
+
+
+def stream_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine built by validating the landing lines as a stream."""
+    work = new_work_dir(spark, "stream-validation")
+    query = streaming.start_line_validation(
+        streaming.read_line_stream(spark, _glob(tables_dir, "sam_lines")),
+        f"{work}/state",
+        f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return streaming.quarantined(spark, f"{work}/state")
+
+
+def sort_new_files_incrementally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files coordinate-sorted as their landings stream in."""
+    work = new_work_dir(spark, "stream-sort")
+    query = streaming.start_sort_new_files(
+        streaming.read_delivery_stream(spark, _glob(tables_dir, "sam_files")),
+        f"{tables_dir}/sam_lines.parquet",
+        f"{work}/out",
+        f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return streaming.sorted_files(spark, f"{work}/out")
