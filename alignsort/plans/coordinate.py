@@ -14,15 +14,17 @@ funnelled through a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignsort.functions import sam
 from alignsort.operators import buckets
-from alignsort.operators.dictionary import dictionary_files
+from alignsort.operators.dictionary import contig_lookup, dictionary_files
 from alignsort.operators.ordering import range_sorted, sequence_within
 from alignsort.operators.validation import valid_records
-from alignsort.sources.text import write_text
+from alignsort.sources.text import number_parts, read_parts, write_text
 
 COORDINATE_ORDER = ["sort_key", "ordinal", "line", "line_no"]
 
@@ -157,6 +159,31 @@ def write_sorted_records(
     write_text(ordered, path, partition_by=["file_id"], mode=mode)
 
 
+def read_coordinate_parts(
+    spark: SparkSession,
+    path: str,
+    lines: DataFrame,
+    partition_schema: str = "file_id bigint",
+    part_cols: Sequence[str] = ("part_file",),
+) -> DataFrame:
+    """Read written coordinate-sorted parts back with their order and keys.
+
+    ``seq`` is each record's place in its file's written order (parts in
+    ``part_cols`` order, lines in order inside a part).  ``sort_key`` is parsed
+    again from the line and the file's contig offsets, a join whose build side
+    has one row per declared contig.  Columns: the partition columns, ``seq,
+    sort_key, line``.
+    """
+    parts = number_parts(read_parts(spark, path, partition_schema), ["file_id"], part_cols)
+    offsets = contig_lookup(lines).select("file_id", "rname", "contig_offset")
+    keyed = parts.select("*", sam.rname().alias("rname"), sam.pos().alias("pos")).join(
+        offsets, ["file_id", "rname"]
+    )
+    return keyed.withColumn("sort_key", F.col("contig_offset") + F.col("pos")).drop(
+        "rname", "pos", "contig_offset", "part_file", "line_no"
+    )
+
+
 def with_header(lines: DataFrame) -> DataFrame:
     """Header lines of valid files followed by their records in coordinate order.
 

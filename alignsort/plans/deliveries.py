@@ -18,7 +18,7 @@ from alignsort.operators.dictionary import dictionary_fingerprint
 from alignsort.operators.ordering import sequence_within
 from alignsort.operators.validation import file_status
 from alignsort.plans.coordinate import COORDINATE_ORDER, coordinate_records, write_sorted_records
-from alignsort.sources.text import read_parts
+from alignsort.sources.text import number_parts, read_parts
 
 
 def latest_delivery_per_path(deliveries: DataFrame) -> DataFrame:
@@ -117,9 +117,7 @@ def overwrite_sorted_output(lines: DataFrame, path: str, n: int | None = None) -
 def read_sorted_output(spark: SparkSession, path: str) -> DataFrame:
     """Read coordinate-sorted folders back: ``file_id, seq, line`` in the order written."""
     parts = read_parts(spark, path, "file_id bigint")
-    return sequence_within(parts, ["file_id"], ["part_file", "line_no"]).select(
-        "file_id", "seq", "line"
-    )
+    return number_parts(parts, ["file_id"]).select("file_id", "seq", "line")
 
 
 def merge_sample_files_by_coordinate(deliveries: DataFrame, lines: DataFrame) -> DataFrame:

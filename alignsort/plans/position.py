@@ -9,13 +9,16 @@ file's largest POS, the two-tier variant, or proportional scaling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alignsort.functions import sam
 from alignsort.operators import buckets
 from alignsort.operators.ordering import range_sorted, sequence_within
 from alignsort.operators.validation import position_records
-from alignsort.sources.text import concat_key_line, write_text
+from alignsort.sources.text import concat_key_line, number_parts, read_parts, write_text
 
 POSITION_ORDER = ["pos", "line", "line_no"]
 KEY_PAYLOAD = "ABCD"  # constant payload that replaces the line in key-only sorts
@@ -170,3 +173,25 @@ def position_keys_counts(lines: DataFrame, n_partitions: int | None = None) -> t
         .first()[0]
     )
     return before, int(after or 0)
+
+
+def read_position_parts(
+    spark: SparkSession,
+    path: str,
+    partition_schema: str = "file_id bigint",
+    part_cols: Sequence[str] = ("part_file",),
+    keyed: bool = False,
+) -> DataFrame:
+    """Read written POS-sorted parts back: the partition columns, ``seq, pos, line``.
+
+    ``seq`` is each record's place in its file's written order.  With ``keyed``
+    the written lines are ``POS<tab>line`` and come back as ``out_line``, with
+    ``pos`` read from the key.
+    """
+    parts = number_parts(read_parts(spark, path, partition_schema), ["file_id"], part_cols)
+    if keyed:
+        key = F.split(F.col("line"), "\t", 2).getItem(0).cast("bigint")
+        return parts.select("*", key.alias("pos")).withColumnRenamed("line", "out_line").drop(
+            "part_file", "line_no"
+        )
+    return parts.select("*", sam.pos().alias("pos")).drop("part_file", "line_no")

@@ -9,17 +9,20 @@ read back, so the written output itself is what the result shows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alignsort.operators import dictionary, lines as line_ops, validation
-from alignsort.operators.ordering import sequence_within
+from alignsort.operators import buckets, dictionary, lines as line_ops, validation
 from alignsort.plans import coordinate, deliveries, position, reports, requests
 from alignsort.session import new_work_dir
 from alignsort.sources import tables
-from alignsort.sources.text import read_parts
+from alignsort.sources.text import number_parts, read_parts
 from alignsort.streaming import jobs as streaming
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.lines_once(tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet"))
@@ -265,15 +268,23 @@ def coordinate_sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aligned-layout coordinate sort: writes one folder per file and part, returns the order."""
+    """Aligned-layout coordinate sort: one folder per file and part; returns the written order."""
     lines = _lines(spark, tables_dir)
-    coordinate.write_aligned_parts(lines, new_work_dir(spark, "aligned"))
-    return coordinate.coordinate_sort_aligned(lines)
+    out = new_work_dir(spark, "aligned")
+    coordinate.write_aligned_parts(lines, out)
+    return coordinate.read_coordinate_parts(
+        spark, out, lines, "file_id bigint, bucket int", ["bucket", "part_file"]
+    ).select("file_id", "seq", "bucket", "sort_key", "line")
 
 
 def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampled-layout coordinate sort over 3,000 ranges."""
-    return coordinate.coordinate_sort_sampled(_lines(spark, tables_dir))
+    """Sampled-layout coordinate sort: up to 3,000 ordered parts per file; returns the written order."""
+    lines = _lines(spark, tables_dir)
+    out = new_work_dir(spark, "sampled")
+    coordinate.write_sorted_records(lines, out, n=buckets.SAMPLED_COORDINATE_PARTS)
+    return coordinate.read_coordinate_parts(spark, out, lines).select(
+        "file_id", "seq", "sort_key", "line"
+    )
 
 
 def coordinate_sort_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +292,7 @@ def coordinate_sort_with_header(spark: SparkSession, tables_dir: str) -> DataFra
     out = new_work_dir(spark, "with-header")
     coordinate.write_with_header(_lines(spark, tables_dir), out)
     parts = read_parts(spark, out, "file_id bigint")
-    return sequence_within(parts, ["file_id"], ["part_file", "line_no"]).select(
+    return number_parts(parts, ["file_id"]).select(
         "file_id", "seq", F.col("line").startswith("@").alias("is_header"), "line"
     )
 
@@ -295,34 +306,66 @@ def overwrite_sorted_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.read_sorted_output(spark, out)
 
 
+def _report_count(name: str, df: DataFrame) -> DataFrame:
+    log.info("%s: %d records after sorting", name, df.count())
+    return df
+
+
 def position_sort_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every position-valid file's records by POS with one total sort."""
-    return position.position_sort_builtin(_lines(spark, tables_dir))
+    """Every position-valid file's records by POS with one total sort; logs the sorted count."""
+    return _report_count(
+        "position_sort_builtin", position.position_sort_builtin(_lines(spark, tables_dir))
+    )
 
 
 def position_keys_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key-only POS sort with a constant payload."""
-    return position.position_keys_sort(_lines(spark, tables_dir))
+    """Key-only POS sort with a constant payload; logs the key count before and after sorting."""
+    lines = _lines(spark, tables_dir)
+    before, after = position.position_keys_counts(lines)
+    log.info("position_keys_sort: %d keys before sorting, %d after", before, after)
+    return position.position_keys_sort(lines)
 
 
 def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort over 2,700 sampled ranges."""
-    return position.position_sort_sampled(_lines(spark, tables_dir))
+    """POS sort written as 2,700 sampled ranges; logs the sorted count, returns the written order."""
+    out = new_work_dir(spark, "position-sampled")
+    n = position.write_position_sorted(
+        _lines(spark, tables_dir), out, buckets.SAMPLED_POSITION_PARTS
+    )
+    log.info("position_sort_sampled: %d records after sorting", n)
+    return position.read_position_parts(spark, out).select("file_id", "seq", "pos", "line")
+
+
+def _bucket_parts(spark: SparkSession, bucketed: DataFrame, name: str, keyed: bool) -> DataFrame:
+    out = new_work_dir(spark, name)
+    position.write_bucket_parts(bucketed, out, "out_line" if keyed else "line")
+    return position.read_position_parts(
+        spark, out, "file_id bigint, bucket int", ["bucket", "part_file"], keyed=keyed
+    )
 
 
 def position_sort_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort into ten fixed-width parts, key and line per output line."""
-    return position.position_sort_fixed_width(_lines(spark, tables_dir))
+    """POS sort written as ten fixed-width parts of key, tab and line; returns the written order."""
+    bucketed = position.fixed_width_buckets(_lines(spark, tables_dir))
+    return _bucket_parts(spark, bucketed, "fixed-width", keyed=True).select(
+        "file_id", "seq", "bucket", "pos", "out_line"
+    )
 
 
 def position_sort_two_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort into the two-tier layout."""
-    return position.position_sort_two_tier(_lines(spark, tables_dir))
+    """POS sort written in the two-tier layout; returns the written order."""
+    bucketed = position.two_tier_buckets(_lines(spark, tables_dir))
+    return _bucket_parts(spark, bucketed, "two-tier", keyed=False).select(
+        "file_id", "seq", "bucket", "pos", "line"
+    )
 
 
 def position_sort_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort into 2,700 proportional parts."""
-    return position.position_sort_proportional(_lines(spark, tables_dir))
+    """POS sort written as 2,700 proportional parts; returns the written order."""
+    bucketed = position.proportional_buckets(_lines(spark, tables_dir))
+    return _bucket_parts(spark, bucketed, "proportional", keyed=False).select(
+        "file_id", "seq", "bucket", "pos", "line"
+    )
 
 
 def strip_header(spark: SparkSession, tables_dir: str) -> DataFrame:
