@@ -96,6 +96,15 @@ def header_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_ops.header_summary(_lines(spark, tables_dir))
 
 
+def dictionary_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A digest per file of its contig names and lengths in header order.
+
+    Files with equal digests put their records on the same genome axis, so their
+    coordinate-sorted outputs can be merged.
+    """
+    return dictionary.dictionary_fingerprint(_lines(spark, tables_dir))
+
+
 def repeated_contig_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contig names declared more than once in a header."""
     return dictionary.repeated_contig_names(_lines(spark, tables_dir))
