@@ -3,8 +3,11 @@
 Each function takes a session and the folder holding ``sam_lines.parquet``,
 ``sam_files.parquet`` and ``sort_requests.parquet``, and returns a DataFrame.
 Jobs that write sorted parts write them under a fresh folder in the cluster's
-shared checkpoint folder (``spark.checkpoint.dir``) and return what they wrote,
-read back, so the written output itself is what the result shows.
+shared checkpoint folder (``spark.checkpoint.dir``).  Those with a few parts per
+file return what they wrote, read back, so the written output itself is what the
+result shows.  The bucket layouts write a folder per file and part, thousands of
+folders per file; listing them would cost more than the sort, so those jobs
+return the order computed from the same records, which is the order written.
 """
 
 from __future__ import annotations
@@ -277,13 +280,14 @@ def coordinate_sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aligned-layout coordinate sort: one folder per file and part; returns the written order."""
+    """Aligned-layout coordinate sort: writes a folder per file and part; returns the order.
+
+    The returned order is computed from the same records rather than read back:
+    listing one folder per non-empty part of every file costs more than the sort.
+    """
     lines = _lines(spark, tables_dir)
-    out = new_work_dir(spark, "aligned")
-    coordinate.write_aligned_parts(lines, out)
-    return coordinate.read_coordinate_parts(
-        spark, out, lines, "file_id bigint, bucket int", ["bucket", "part_file"]
-    ).select("file_id", "seq", "bucket", "sort_key", "line")
+    coordinate.write_aligned_parts(lines, new_work_dir(spark, "aligned"))
+    return coordinate.coordinate_sort_aligned(lines)
 
 
 def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,36 +349,29 @@ def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position.read_position_parts(spark, out).select("file_id", "seq", "pos", "line")
 
 
-def _bucket_parts(spark: SparkSession, bucketed: DataFrame, name: str, keyed: bool) -> DataFrame:
-    out = new_work_dir(spark, name)
-    position.write_bucket_parts(bucketed, out, "out_line" if keyed else "line")
-    return position.read_position_parts(
-        spark, out, "file_id bigint, bucket int", ["bucket", "part_file"], keyed=keyed
-    )
+def _write_bucket_parts(spark: SparkSession, bucketed: DataFrame, name: str, text: str) -> None:
+    position.write_bucket_parts(bucketed, new_work_dir(spark, name), text)
 
 
 def position_sort_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort written as ten fixed-width parts of key, tab and line; returns the written order."""
-    bucketed = position.fixed_width_buckets(_lines(spark, tables_dir))
-    return _bucket_parts(spark, bucketed, "fixed-width", keyed=True).select(
-        "file_id", "seq", "bucket", "pos", "out_line"
-    )
+    """POS sort written as ten fixed-width parts of key, tab and line; returns the order."""
+    lines = _lines(spark, tables_dir)
+    _write_bucket_parts(spark, position.fixed_width_buckets(lines), "fixed-width", "out_line")
+    return position.position_sort_fixed_width(lines)
 
 
 def position_sort_two_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort written in the two-tier layout; returns the written order."""
-    bucketed = position.two_tier_buckets(_lines(spark, tables_dir))
-    return _bucket_parts(spark, bucketed, "two-tier", keyed=False).select(
-        "file_id", "seq", "bucket", "pos", "line"
-    )
+    """POS sort written in the two-tier layout; returns the order."""
+    lines = _lines(spark, tables_dir)
+    _write_bucket_parts(spark, position.two_tier_buckets(lines), "two-tier", "line")
+    return position.position_sort_two_tier(lines)
 
 
 def position_sort_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS sort written as 2,700 proportional parts; returns the written order."""
-    bucketed = position.proportional_buckets(_lines(spark, tables_dir))
-    return _bucket_parts(spark, bucketed, "proportional", keyed=False).select(
-        "file_id", "seq", "bucket", "pos", "line"
-    )
+    """POS sort written as 2,700 proportional parts; returns the order."""
+    lines = _lines(spark, tables_dir)
+    _write_bucket_parts(spark, position.proportional_buckets(lines), "proportional", "line")
+    return position.position_sort_proportional(lines)
 
 
 def strip_header(spark: SparkSession, tables_dir: str) -> DataFrame:
