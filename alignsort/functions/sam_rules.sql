@@ -1,4 +1,4 @@
--- SAM parsing rules shared by the reference statements (DuckDB), as common
+-- SAM parsing rules shared by the expected-result statements (DuckDB), as common
 -- table expressions over sam_lines, sam_files and sort_requests.
 lines AS (
   SELECT DISTINCT file_id, line_no, line FROM sam_lines

@@ -180,18 +180,10 @@ def read_position_parts(
     path: str,
     partition_schema: str = "file_id bigint",
     part_cols: Sequence[str] = ("part_file",),
-    keyed: bool = False,
 ) -> DataFrame:
     """Read written POS-sorted parts back: the partition columns, ``seq, pos, line``.
 
-    ``seq`` is each record's place in its file's written order.  With ``keyed``
-    the written lines are ``POS<tab>line`` and come back as ``out_line``, with
-    ``pos`` read from the key.
+    ``seq`` is each record's place in its file's written order.
     """
     parts = number_parts(read_parts(spark, path, partition_schema), ["file_id"], part_cols)
-    if keyed:
-        key = F.split(F.col("line"), "\t", 2).getItem(0).cast("bigint")
-        return parts.select("*", key.alias("pos")).withColumnRenamed("line", "out_line").drop(
-            "part_file", "line_no"
-        )
     return parts.select("*", sam.pos().alias("pos")).drop("part_file", "line_no")

@@ -3,7 +3,7 @@
 Each job whose result is exact has a ``<job>.sql`` file beside the module that
 implements it.  The files share the parsing rules in ``functions/sam_rules.sql``
 (common table expressions over ``sam_lines``, ``sam_files`` and
-``sort_requests``); :func:`reference_sql` joins the two into one statement.
+``sort_requests``); :func:`expected_sql` joins the two into one statement.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ def _index() -> dict[str, Path]:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+    """Names of the jobs that have an expected-result statement."""
     return sorted(_index())
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB statement for job ``name``: shared rules, then the job's query."""
     body = _index()[name].read_text().strip()
     rules = _RULES.read_text().strip()
