@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignsort.operators import buckets, dictionary, lines as line_ops, validation
+from alignsort.operators.ordering import pin
 from alignsort.plans import coordinate, deliveries, position, reports, requests
 from alignsort.session import new_work_dir
 from alignsort.sources import tables
@@ -31,6 +32,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.lines_once(tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet"))
 
 
+def _shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with copies removed, written once as a table in the shared work folder.
+
+    Jobs whose plan reads the lines in several branches (the records, the per-file
+    checks, the contig dictionary) scan this table instead of each branch removing
+    copies with its own shuffle of every line: one shuffle and one write replace
+    several full shuffles.  The written table also cuts the lineage, so a lost
+    executor re-reads it rather than recomputing it.
+    """
+    return pin(_lines(spark, tables_dir), "lines")
+
+
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.deliveries_once(tables.read_sam_files(spark, f"{tables_dir}/sam_files.parquet"))
 
@@ -61,7 +74,7 @@ def sequence_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS of every record of position-valid files."""
-    return position.record_positions(_lines(spark, tables_dir))
+    return position.record_positions(_shared_lines(spark, tables_dir))
 
 
 def record_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +131,7 @@ def repeated_contig_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_sam_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every delivered file; the detailed table (with the offending line) is written too."""
-    status = validation.validate_files(_deliveries(spark, tables_dir), _lines(spark, tables_dir))
+    status = validation.validate_files(_deliveries(spark, tables_dir), _shared_lines(spark, tables_dir))
     out = new_work_dir(spark, "file-status")
     status.write.parquet(out)
     return spark.read.parquet(out).select(
@@ -128,7 +141,7 @@ def validate_sam_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that would stop the sort, with the rule it breaks, written to its own table."""
-    bad = validation.bad_lines(_lines(spark, tables_dir))
+    bad = validation.bad_lines(_shared_lines(spark, tables_dir))
     out = new_work_dir(spark, "quarantine")
     bad.write.parquet(out)
     return spark.read.parquet(out)
@@ -136,7 +149,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_contig_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undeclared contig names used by records, with their record counts."""
-    return validation.unknown_contig_records(_lines(spark, tables_dir))
+    return validation.unknown_contig_records(_shared_lines(spark, tables_dir))
 
 
 # Keys and layouts -------------------------------------------------------------
@@ -144,22 +157,22 @@ def unknown_contig_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_contig_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record of a valid file with its contig's ordinal and offset."""
-    return coordinate.attach_contig_offsets(_lines(spark, tables_dir))
+    return coordinate.attach_contig_offsets(_shared_lines(spark, tables_dir))
 
 
 def genome_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record of a valid file with its genome coordinate."""
-    return coordinate.genome_coordinates(_lines(spark, tables_dir))
+    return coordinate.genome_coordinates(_shared_lines(spark, tables_dir))
 
 
 def position_keys_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS keys with a constant payload instead of the line."""
-    return position.position_keys_only(_lines(spark, tables_dir))
+    return position.position_keys_only(_shared_lines(spark, tables_dir))
 
 
 def binary_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed records with the line carried as UTF-8 bytes."""
-    return coordinate.binary_payload(_lines(spark, tables_dir))
+    return coordinate.binary_payload(_shared_lines(spark, tables_dir))
 
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +182,7 @@ def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest POS per position-valid file."""
-    return position.max_position(_lines(spark, tables_dir))
+    return position.max_position(_shared_lines(spark, tables_dir))
 
 
 def aligned_width(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,26 +192,26 @@ def aligned_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aligned part of every record of a valid file."""
-    return coordinate.aligned_buckets(_lines(spark, tables_dir))
+    return coordinate.aligned_buckets(_shared_lines(spark, tables_dir))
 
 
 def fixed_width_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixed-width POS part of every record of a position-valid file."""
-    return position.fixed_width_buckets(_lines(spark, tables_dir)).select(
+    return position.fixed_width_buckets(_shared_lines(spark, tables_dir)).select(
         "file_id", "line_no", "pos", "bucket"
     )
 
 
 def two_tier_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-tier POS part of every record of a position-valid file."""
-    return position.two_tier_buckets(_lines(spark, tables_dir)).select(
+    return position.two_tier_buckets(_shared_lines(spark, tables_dir)).select(
         "file_id", "line_no", "pos", "bucket"
     )
 
 
 def proportional_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proportional POS part of every record of a position-valid file."""
-    return position.proportional_buckets(_lines(spark, tables_dir)).select(
+    return position.proportional_buckets(_shared_lines(spark, tables_dir)).select(
         "file_id", "line_no", "pos", "bucket"
     )
 
@@ -208,37 +221,37 @@ def proportional_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per aligned part, empty parts included."""
-    return reports.aligned_partition_sizes(_lines(spark, tables_dir))
+    return reports.aligned_partition_sizes(_shared_lines(spark, tables_dir))
 
 
 def fixed_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per fixed-width POS part, empty parts included."""
-    return reports.fixed_partition_sizes(_lines(spark, tables_dir))
+    return reports.fixed_partition_sizes(_shared_lines(spark, tables_dir))
 
 
 def partition_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest part over mean part per file and arithmetic layout."""
-    return reports.partition_balance_report(_lines(spark, tables_dir))
+    return reports.partition_balance_report(_shared_lines(spark, tables_dir))
 
 
 def sampled_partition_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Part sizes of the sampled coordinate layout per file."""
-    return reports.sampled_partition_balance(_lines(spark, tables_dir))
+    return reports.sampled_partition_balance(_shared_lines(spark, tables_dir))
 
 
 def approx_range_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated cut points of 3,000 near-equal coordinate ranges per file."""
-    return reports.approx_range_boundaries(_lines(spark, tables_dir))
+    return reports.approx_range_boundaries(_shared_lines(spark, tables_dir))
 
 
 def approx_distinct_sort_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct coordinates per file."""
-    return reports.approx_distinct_sort_keys(_lines(spark, tables_dir))
+    return reports.approx_distinct_sort_keys(_shared_lines(spark, tables_dir))
 
 
 def hot_sort_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most shared coordinates per file."""
-    return reports.hot_sort_keys(_lines(spark, tables_dir))
+    return reports.hot_sort_keys(_shared_lines(spark, tables_dir))
 
 
 def unplaced_share_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,17 +261,17 @@ def unplaced_share_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contig_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per declared contig and ``*``, empty contigs included."""
-    return reports.contig_record_counts(_lines(spark, tables_dir))
+    return reports.contig_record_counts(_shared_lines(spark, tables_dir))
 
 
 def already_sorted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each valid file is already in coordinate order, and whether it claims so."""
-    return reports.already_sorted_files(_lines(spark, tables_dir))
+    return reports.already_sorted_files(_shared_lines(spark, tables_dir))
 
 
 def out_of_range_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placed records at POS 0 or beyond their contig's end."""
-    return reports.out_of_range_positions(_lines(spark, tables_dir))
+    return reports.out_of_range_positions(_shared_lines(spark, tables_dir))
 
 
 def identical_record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +281,7 @@ def identical_record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_part_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinate range and record count of every non-empty aligned part."""
-    return reports.aligned_part_ranges(_lines(spark, tables_dir))
+    return reports.aligned_part_ranges(_shared_lines(spark, tables_dir))
 
 
 # Sorts ------------------------------------------------------------------------
@@ -276,7 +289,7 @@ def aligned_part_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coordinate_sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid file's records in coordinate order, with their place."""
-    return coordinate.coordinate_sort_global(_lines(spark, tables_dir))
+    return coordinate.coordinate_sort_global(_shared_lines(spark, tables_dir))
 
 
 def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,14 +298,14 @@ def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
     The returned order is computed from the same records rather than read back:
     listing one folder per non-empty part of every file costs more than the sort.
     """
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     coordinate.write_aligned_parts(lines, new_work_dir(spark, "aligned"))
     return coordinate.coordinate_sort_aligned(lines)
 
 
 def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampled-layout coordinate sort: up to 3,000 ordered parts per file; returns the written order."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     out = new_work_dir(spark, "sampled")
     coordinate.write_sorted_records(lines, out, n=buckets.SAMPLED_COORDINATE_PARTS)
     return coordinate.read_coordinate_parts(spark, out, lines).select(
@@ -303,7 +316,7 @@ def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coordinate_sort_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid file written complete, header first; returns the written lines in order."""
     out = new_work_dir(spark, "with-header")
-    coordinate.write_with_header(_lines(spark, tables_dir), out)
+    coordinate.write_with_header(_shared_lines(spark, tables_dir), out)
     parts = read_parts(spark, out, "file_id bigint")
     return number_parts(parts, ["file_id"]).select(
         "file_id", "seq", F.col("line").startswith("@").alias("is_header"), "line"
@@ -312,7 +325,7 @@ def coordinate_sort_with_header(spark: SparkSession, tables_dir: str) -> DataFra
 
 def overwrite_sorted_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort into a folder twice, the second run replacing the first; returns what remains."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     out = new_work_dir(spark, "overwrite")
     deliveries.overwrite_sorted_output(lines, out, n=3)
     deliveries.overwrite_sorted_output(lines, out)
@@ -327,13 +340,13 @@ def _report_count(name: str, df: DataFrame) -> DataFrame:
 def position_sort_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every position-valid file's records by POS with one total sort; logs the sorted count."""
     return _report_count(
-        "position_sort_builtin", position.position_sort_builtin(_lines(spark, tables_dir))
+        "position_sort_builtin", position.position_sort_builtin(_shared_lines(spark, tables_dir))
     )
 
 
 def position_keys_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-only POS sort with a constant payload; logs the key count before and after sorting."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     before, after = position.position_keys_counts(lines)
     log.info("position_keys_sort: %d keys before sorting, %d after", before, after)
     return position.position_keys_sort(lines)
@@ -343,7 +356,7 @@ def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as 2,700 sampled ranges; logs the sorted count, returns the written order."""
     out = new_work_dir(spark, "position-sampled")
     n = position.write_position_sorted(
-        _lines(spark, tables_dir), out, buckets.SAMPLED_POSITION_PARTS
+        _shared_lines(spark, tables_dir), out, buckets.SAMPLED_POSITION_PARTS
     )
     log.info("position_sort_sampled: %d records after sorting", n)
     return position.read_position_parts(spark, out).select("file_id", "seq", "pos", "line")
@@ -355,35 +368,35 @@ def _write_bucket_parts(spark: SparkSession, bucketed: DataFrame, name: str, tex
 
 def position_sort_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as ten fixed-width parts of key, tab and line; returns the order."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     _write_bucket_parts(spark, position.fixed_width_buckets(lines), "fixed-width", "out_line")
     return position.position_sort_fixed_width(lines)
 
 
 def position_sort_two_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written in the two-tier layout; returns the order."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     _write_bucket_parts(spark, position.two_tier_buckets(lines), "two-tier", "line")
     return position.position_sort_two_tier(lines)
 
 
 def position_sort_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as 2,700 proportional parts; returns the order."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     _write_bucket_parts(spark, position.proportional_buckets(lines), "proportional", "line")
     return position.position_sort_proportional(lines)
 
 
 def strip_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record lines of position-valid files, unsorted; also written as text without the header."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     position.write_stripped(lines, new_work_dir(spark, "stripped"))
     return position.strip_header(lines)
 
 
 def write_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS, a tab and the line for every record of a position-valid file."""
-    return position.write_keyed_lines_frame(_lines(spark, tables_dir))
+    return position.write_keyed_lines_frame(_shared_lines(spark, tables_dir))
 
 
 # Deliveries and requests ---------------------------------------------------------
@@ -396,7 +409,7 @@ def latest_delivery_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_sorted_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-path sorted table after merging the deliveries in two landing-time batches, and re-running."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     log = _deliveries(spark, tables_dir)
     table = new_work_dir(spark, "by-path")
     middle = log.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
@@ -410,14 +423,14 @@ def upsert_sorted_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_sort_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised requests with their effective part count and status."""
     checked = requests.validate_sort_requests(
-        _requests(spark, tables_dir), _deliveries(spark, tables_dir), _lines(spark, tables_dir)
+        _requests(spark, tables_dir), _deliveries(spark, tables_dir), _shared_lines(spark, tables_dir)
     )
     return checked.drop("output_dir")
 
 
 def run_sort_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every valid request (writing its parts and status) and return the sorted rows."""
-    lines = _lines(spark, tables_dir)
+    lines = _shared_lines(spark, tables_dir)
     checked = requests.validate_sort_requests(
         _requests(spark, tables_dir), _deliveries(spark, tables_dir), lines
     )
@@ -429,7 +442,7 @@ def run_sort_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_sample_files_by_coordinate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample's current files with one contig dictionary, merged in coordinate order."""
     return deliveries.merge_sample_files_by_coordinate(
-        _deliveries(spark, tables_dir), _lines(spark, tables_dir)
+        _deliveries(spark, tables_dir), _shared_lines(spark, tables_dir)
     )
 
 
