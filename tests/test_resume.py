@@ -17,7 +17,7 @@ from alignsort.streaming import jobs
 
 def test_sort_requests_resume_without_redoing(spark, data_dir, work_dir):
     src = os.path.join(data_dir, "sf0.001")
-    lines = queries._lines(spark, src)
+    lines = queries.file_lines(spark, src)
     checked = requests.validate_sort_requests(
         tables.requests_once(tables.read_sort_requests(spark, f"{src}/sort_requests.parquet")),
         tables.deliveries_once(tables.read_sam_files(spark, f"{src}/sam_files.parquet")),
@@ -62,7 +62,7 @@ def test_landed_files_are_sorted_exactly_once(spark, data_dir, work_dir):
     got = sorted((r["file_id"], r["seq"], r["line"]) for r in jobs.sorted_files(spark, out).collect())
     want = sorted(
         (r["file_id"], r["seq"], r["line"])
-        for r in coordinate.coordinate_sort_global(queries._lines(spark, src)).collect()
+        for r in coordinate.coordinate_sort_global(queries.file_lines(spark, src)).collect()
         if r["file_id"] in first_ids | later_ids
     )
     assert got == want
