@@ -229,20 +229,20 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     rows = rows.sort_values(["block", "node"], ignore_index=True)
     band, node, component = int(rows.band[0]), rows.node.to_numpy(), rows.component.to_numpy().copy()
     signatures = np.stack([np.frombuffer(x, np.uint32) for x in rows.signature])
+    # One byte of each minimum is enough for an estimate; with a minimum per row, all counts
+    # of agreeing minima come from adding whole rows.
+    marks = np.ascontiguousarray(signatures.astype(np.uint8).T)
     sets = [np.frombuffer(x, np.uint64) for x in rows.shingles]
-    least, links = _least_agreement(percent), []
+    least, links = int(_least_agreement(percent) * len(marks)), []
     one_block = rows.low[0] == rows.high[0]
     second = len(rows) if one_block else int((rows.block == rows.low[0]).sum())
     for i in range(second):
         start = i + 1 if one_block else second
-        others = start + np.nonzero(component[start:] != component[i])[0]
-        if not len(others):
-            continue
-        agree = signatures[others] == signatures[i]
-        near = agree.mean(axis=1) >= least
-        for j, same in zip(others[near], agree[near], strict=True):
+        agree = (marks[:, start:] == marks[:, i, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        for j in start + np.nonzero((agree >= least) & (component[start:] != component[i]))[0]:
             if component[i] == component[j]:
                 continue
+            same = signatures[i] == signatures[j]
             first = same.reshape(BANDS, ROWS_PER_BAND).all(axis=1).argmax()
             if first == band and _similar(sets[i], sets[j], percent):
                 links.append((node[i], node[j]))
