@@ -26,7 +26,7 @@ UNPLACED = "*"
 # Java regular expressions.  ``\z`` anchors at the very end of the text; ``$``
 # would also match before a trailing carriage return.
 _POS_PATTERN = r"^[0-9]{1,18}\z"
-_LENGTH_PATTERN = r"^[0-9]{1,18}\z"
+_LENGTH_PATTERN = r"^[0-9]+\z"  # and the number must fit 64 bits
 _SN_FIELD = r"(^|\t)SN:([^\t]*)"
 _LN_FIELD = r"(^|\t)LN:([^\t]*)"
 _SO_FIELD = r"(^|\t)SO:([^\t]*)"

@@ -15,8 +15,8 @@ sqp AS (
   SELECT file_id, line_no, line,
          CAST(row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS BIGINT) AS ordinal,
          CASE WHEN len(sn) > 0 THEN substr(sn[1], 4) END AS rname,
-         CASE WHEN len(ln) > 0 AND regexp_full_match(substr(ln[1], 4), '[0-9]{1,18}')
-              THEN CAST(substr(ln[1], 4) AS BIGINT) END AS contig_len
+         CASE WHEN len(ln) > 0 AND regexp_full_match(substr(ln[1], 4), '[0-9]+')
+              THEN TRY_CAST(substr(ln[1], 4) AS BIGINT) END AS contig_len
   FROM (
     SELECT *, list_filter(string_split(line, chr(9)), lambda x: starts_with(x, 'SN:')) AS sn,
               list_filter(string_split(line, chr(9)), lambda x: starts_with(x, 'LN:')) AS ln

@@ -44,9 +44,9 @@ def parsed_sequence_headers(lines: DataFrame) -> DataFrame:
         (F.row_number().over(in_file) - 1).cast("bigint").alias("ordinal"),
         sam.sq_name().alias("rname"),
         sam.sq_length().alias("contig_len"),
-        F.coalesce(F.sum(sam.sq_length()).over(earlier), F.lit(0).cast("bigint")).alias(
-            "contig_offset"
-        ),
+        F.when(F.row_number().over(in_file) == 1, F.lit(0).cast("bigint"))
+        .otherwise(F.try_sum(F.coalesce(sam.sq_length(), F.lit(0))).over(earlier))
+        .alias("contig_offset"),
         "line",
     )
 
@@ -54,12 +54,14 @@ def parsed_sequence_headers(lines: DataFrame) -> DataFrame:
 def dictionary_files(lines: DataFrame) -> DataFrame:
     """Files with lines whose every ``@SQ`` line has a name and a digit-only length.
 
+    A file whose lengths add up to more than 64 bits hold has no genome axis and is left
+    out, so its records count as naming unknown contigs.
     Columns: ``file_id, n_contigs, genome_len``; a file without ``@SQ`` lines has
     zero contigs and length 0.
     """
     return (
         file_line_stats(lines)
-        .where(F.col("n_bad_sq") == 0)
+        .where((F.col("n_bad_sq") == 0) & F.col("genome_len").isNotNull())
         .select("file_id", F.col("n_sq").alias("n_contigs"), "genome_len")
     )
 

@@ -45,8 +45,8 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
         F.count_if(line.startswith("@CO")).alias("n_co"),
         F.count_if(hd).alias("n_hd"),
         F.count_if(sam.sq_is_bad()).alias("n_bad_sq"),
-        F.coalesce(
-            F.sum(F.when(sam.is_sequence_header(), sam.sq_length())), F.lit(0).cast("bigint")
+        F.try_sum(
+            F.when(sam.is_sequence_header(), sam.sq_length()).otherwise(F.lit(0).cast("bigint"))
         ).alias("genome_len"),
         F.count_if(sam.is_record() & sam.record_rule().isNotNull()).alias("n_bad_records"),
     )

@@ -2,7 +2,8 @@
 
 Rules, in reporting order:
 
-1. ``bad_sq``: an ``@SQ`` line lacks ``SN:`` or a digit-only ``LN:``.
+1. ``bad_sq``: an ``@SQ`` line lacks ``SN:`` or a digit-only ``LN:``, or its contig would end
+   beyond the largest 64-bit coordinate.
 2. ``short_record``: a record has fewer than four fields.
 3. ``bad_pos``: a record's POS is not 1 to 18 ASCII digits.
 4. ``unknown_contig``: a record's RNAME is neither ``*`` nor a name its file declares.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alignsort.functions import sam
-from alignsort.operators.dictionary import contig_lookup
+from alignsort.operators.dictionary import contig_lookup, parsed_sequence_headers
 from alignsort.operators.lines import file_line_stats
 
 
@@ -56,7 +57,7 @@ def checked_records(lines: DataFrame) -> DataFrame:
         "ordinal",
         "contig_offset",
         "contig_len",
-        (F.col("contig_offset") + F.col("pos")).alias("sort_key"),
+        F.try_add("contig_offset", "pos").alias("sort_key"),
         "local_rule",
         rule.alias("rule"),
     )
@@ -64,7 +65,8 @@ def checked_records(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every line that breaks a rule: ``file_id, line_no, reason, line``."""
-    sq = lines.where(sam.sq_is_bad()).select(
+    end = F.try_add("contig_offset", "contig_len")
+    sq = parsed_sequence_headers(lines).where(F.col("rname").isNull() | end.isNull()).select(
         "file_id", "line_no", F.lit(sam.BAD_SQ).alias("reason"), "line"
     )
     records = checked_records(lines).where(F.col("rule").isNotNull()).select(
@@ -130,6 +132,11 @@ def invalid_files(lines: DataFrame) -> DataFrame:
     return bad_lines(lines).select("file_id").distinct()
 
 
+def valid_files(lines: DataFrame) -> DataFrame:
+    """Files with lines that break no rule (``file_id`` once), those with only a header too."""
+    return lines.select("file_id").distinct().join(invalid_files(lines), "file_id", "left_anti")
+
+
 def valid_records(lines: DataFrame) -> DataFrame:
     """Keyed records (see :func:`checked_records`) of the files that break no rule."""
     return checked_records(lines).join(invalid_files(lines), "file_id", "left_anti")

@@ -23,7 +23,7 @@ from alignsort.functions import sam
 from alignsort.operators import buckets
 from alignsort.operators.dictionary import contig_lookup, dictionary_files
 from alignsort.operators.ordering import range_sorted, sequence_within
-from alignsort.operators.validation import valid_records
+from alignsort.operators.validation import valid_records, valid_files
 from alignsort.sources.text import number_parts, read_parts, write_text
 
 COORDINATE_ORDER = ["sort_key", "ordinal", "line", "line_no"]
@@ -200,7 +200,7 @@ def with_header(lines: DataFrame) -> DataFrame:
         F.col("line").alias("_k3"),
         F.col("line_no").alias("_k4"),
     )
-    valid = records.select("file_id").distinct()
+    valid = valid_files(lines)
     header = (
         lines.where(sam.is_header())
         .join(valid, "file_id", "left_semi")

@@ -1,7 +1,6 @@
 , header AS (
   SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS BIGINT) AS seq, line
   FROM lines WHERE starts_with(line, '@') AND file_id IN (SELECT file_id FROM valid)
-    AND file_id IN (SELECT file_id FROM keyed)
 ), nh AS (
   SELECT file_id, count(*) AS n FROM header GROUP BY file_id
 )

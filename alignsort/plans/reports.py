@@ -16,6 +16,7 @@ from alignsort.operators import buckets
 from alignsort.operators.dictionary import contig_lookup
 from alignsort.operators.lines import claimed_order
 from alignsort.operators.ordering import pin, range_sorted, sequence_within
+from alignsort.operators.validation import valid_files
 from alignsort.plans.coordinate import COORDINATE_ORDER, coordinate_records, with_aligned_buckets
 from alignsort.plans.position import (
     fixed_width_buckets,
@@ -96,7 +97,7 @@ def approx_range_boundaries(
 def contig_record_counts(lines: DataFrame) -> DataFrame:
     """Per valid file, records per contig name, every declared name and ``*`` listed, empty ones as 0."""
     records = coordinate_records(lines)
-    valid = records.select("file_id").distinct()
+    valid = valid_files(lines)
     names = contig_lookup(lines).join(valid, "file_id", "left_semi")
     counts = records.groupBy("file_id", "rname").agg(F.count(F.lit(1)).alias("n_records"))
     return names.join(counts, ["file_id", "rname"], "left").select(
