@@ -11,6 +11,7 @@ The format is that of the WARC 1.1 specification.  Digests are SHA-1 in base32.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -109,16 +110,22 @@ def write_warc(pages: DataFrame, path: str, date: Column | None = None, least_by
     A null ``html`` is an empty payload, and a null ``url`` leaves its header line out.  Rows
     that repeat a ``page_id`` become records with the same id.  ``date`` is every record's
     WARC-Date, by default the current time.  A file holds at most
-    ``RECORDS_PER_FILE`` records, so that a reader can take it whole.
+    ``RECORDS_PER_FILE`` records, so that a reader can take it whole.  Each file is one gzip
+    stream; tools that expect a stream per record need it unpacked first.
     """
     date = F.current_timestamp() if date is None else date
     records = warc_records(record_types(pages, least_bytes), date)
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(
+        path, compression="gzip"
+    )
 
 
 def parse_archive(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Header fields and block of each record; blocks are cut by Content-Length."""
-    at, data = 0, bytes(content)
+    """Header fields and block of each record, packed or not; blocks are cut by Content-Length."""
+    data = bytes(content)
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)
+    at, content = 0, memoryview(data)
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         lines = data[at:end].decode().split("\r\n")[1:]
