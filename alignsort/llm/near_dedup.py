@@ -19,6 +19,7 @@ A pair at the threshold of 0.8 misses all 32 bands of five with a chance of 3 in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ ROWS_PER_BAND = 5
 MARGIN = 5.0
 #: Most nodes of a bucket that one task compares with as many others.
 BLOCK = 512
+#: Mean number of rows that one call compares; a pair of blocks is never split.
+ROWS_PER_BATCH = 2_000
 _CACHED_WORDS = 300_000
 
 
@@ -220,22 +223,22 @@ def _open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between nodes of different components in one pair of blocks.
+def _block_links(
+    rows: pd.DataFrame, signatures: np.ndarray, sets: list[np.ndarray], percent: int
+) -> list[tuple[int, int]]:
+    """Links between nodes of different components in one pair of blocks, ordered by block.
 
     A pair that shares several buckets is tested only in the first band on which it
     agrees.  Once a link joins two components here, no more links between them are sought.
     """
-    rows = rows.sort_values(["block", "node"], ignore_index=True)
-    band, node, component = int(rows.band[0]), rows.node.to_numpy(), rows.component.to_numpy().copy()
-    signatures = np.stack([np.frombuffer(x, np.uint32) for x in rows.signature])
+    band, node, block = int(rows.band.iat[0]), rows.node.to_numpy(), rows.block.to_numpy()
+    component, low = rows.component.to_numpy().copy(), rows.low.iat[0]
     # One byte of each minimum is enough for an estimate; with a minimum per row, all counts
     # of agreeing minima come from adding whole rows.
     marks = np.ascontiguousarray(signatures.astype(np.uint8).T)
-    sets = [np.frombuffer(x, np.uint64) for x in rows.shingles]
     least, links = int(_least_agreement(percent) * len(marks)), []
-    one_block = rows.low[0] == rows.high[0]
-    second = len(rows) if one_block else int((rows.block == rows.low[0]).sum())
+    one_block = low == rows.high.iat[0]
+    second = len(rows) if one_block else int((block == low).sum())
     for i in range(second):
         start = i + 1 if one_block else second
         agree = (marks[:, start:] == marks[:, i, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
@@ -247,6 +250,23 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             if first == band and _similar(sets[i], sets[j], percent):
                 links.append((node[i], node[j]))
                 component[component == component[j]] = component[i]
+    return links
+
+
+def _batch_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The links of every pair of blocks in ``rows``.
+
+    Most buckets hold a few nodes, so many pairs of blocks share one call.
+    """
+    keys = ["bucket", "low", "high"]
+    rows = rows.sort_values([*keys, "block", "node"], ignore_index=True)
+    signatures = np.stack([np.frombuffer(x, np.uint32) for x in rows.signature])
+    sets = [np.frombuffer(x, np.uint64) for x in rows.shingles]
+    places, links = rows[keys].to_numpy(), []
+    cuts = 1 + np.nonzero((places[1:] != places[:-1]).any(axis=1))[0]
+    ids = rows[["band", "node", "component", "block", "low", "high"]]
+    for lo, hi in pairwise([0, *cuts.tolist(), len(rows)]):
+        links += _block_links(ids.iloc[lo:hi], signatures[lo:hi], sets[lo:hi], percent)
     return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
 
 
@@ -273,9 +293,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = pin(_pivot_links(members, sets, percent), "links")
     components = pin(connected_components(links), "components")
 
-    blocks = _open_blocks(members, components).join(sets, "node")
-    more = blocks.groupBy("bucket", "low", "high").applyInPandas(
-        lambda rows: _block_links(rows, percent), "u bigint, v bigint"
+    blocks = pin(_open_blocks(members, components), "blocks")
+    batch = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(1 + blocks.count() // ROWS_PER_BATCH))
+    more = blocks.join(sets, "node").groupBy(batch.alias("batch")).applyInPandas(
+        lambda rows: _batch_links(rows, percent), "u bigint, v bigint"
     )
     components = connected_components(links.union(more))
     labels = nodes.join(components, "node", "left").select(
