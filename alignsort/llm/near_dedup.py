@@ -73,16 +73,17 @@ def shingle_set(body: bytes, width: int, hashes: dict) -> np.ndarray:
 
 def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(20)
-    return rng.integers(0, 1 << 63, n, dtype=np.uint64) * 2 + 1, rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    factors, terms = rng.integers(0, 1 << 32, (2, n), dtype=np.uint32)
+    return factors | np.uint32(1), terms
 
 
 def signature(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The minimum of each multiply-shift hash function over the set."""
-    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(shingles), 256):
-        hashed = shingles[at : at + 256, None] * factors
+    """The minimum of each hash function ``factor * x + term`` modulo 2^32 over the set."""
+    least, short = np.full(len(factors), 0xFFFFFFFF, np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(short), 512):
+        hashed = short[at : at + 512, None] * factors
         hashed += terms
-        np.minimum(least, (hashed.min(axis=0) >> np.uint64(32)).astype(np.uint32), out=least)
+        np.minimum(least, hashed.min(axis=0), out=least)
     return least
 
 
