@@ -51,6 +51,11 @@ def parsed_sequence_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def bad_sequence_headers(lines: DataFrame) -> DataFrame:
+    """``@SQ`` lines without a name or a digit-only length: ``file_id, line_no, line``."""
+    return lines.where(sam.sq_is_bad()).select("file_id", "line_no", "line")
+
+
 def dictionary_files(lines: DataFrame) -> DataFrame:
     """Files with lines whose every ``@SQ`` line has a name and a digit-only length.
 

@@ -11,9 +11,9 @@ The place of a row inside its group (``seq``) follows from the sorted layout: th
 rows of the group in earlier ranges, plus the row's place inside its own range.
 The second figure is the row's index within its task (the low bits of
 ``monotonically_increasing_id``) minus the index of the group's first row there.
-Only one small table, with a row per (range, group) pair, is aggregated and
-joined back; adaptive execution broadcasts it when it is small and falls back to a
-shuffle join beyond the broadcast threshold.
+Only one small table, with a row per (range, group) pair, is aggregated, written
+and joined back.  Spark then knows its size: it broadcasts the table up to the
+broadcast threshold and uses a shuffle join beyond it.
 
 The sorted rows are written once, as a Parquet table in the shared work folder
 (``spark.checkpoint.dir``), with their range number and place.  The small table
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from alignsort.session import new_work_dir
 
 _ROW_BITS = (1 << 33) - 1
+RANGE_TEXT = 64  # characters of a line that take part in choosing ranges
 
 
 def _names(cols: Sequence[Column | str]) -> list[Column]:
@@ -45,6 +46,13 @@ def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _range_keys(keys: Sequence[Column | str]) -> list[Column]:
+    for i, key in enumerate(keys):
+        if isinstance(key, str) and key == "line":
+            return [*_names(keys[:i]), F.substring("line", 1, RANGE_TEXT)]
+    return _names(keys)
+
+
 def range_sorted(
     df: DataFrame, keys: Sequence[Column | str], n_partitions: int | None = None
 ) -> DataFrame:
@@ -52,11 +60,12 @@ def range_sorted(
 
     Reading the partitions in order gives the total order.  One shuffle; the
     partition count is kept as given (adaptive execution does not merge ranges of
-    an explicitly sized range shuffle).
+    an explicitly sized range shuffle).  Where ``keys`` holds ``line``, ranges are cut on
+    the keys before it and its first characters, because Spark samples range keys to its
+    driver and whole lines can be long.  Rows alike in those meet in one range.
     """
     n = n_partitions or default_partitions(df)
-    k = _names(keys)
-    return df.repartitionByRange(n, *k).sortWithinPartitions(*k)
+    return df.repartitionByRange(n, *_range_keys(keys)).sortWithinPartitions(*_names(keys))
 
 
 def sequence_within(
@@ -74,7 +83,7 @@ def sequence_within(
     """
     n = n_partitions or default_partitions(df)
     keep = list(df.columns)
-    keys = [*_names(group_cols), *_names(order_cols)]
+    keys = [*group_cols, *order_cols]
     tagged = range_sorted(df, keys, n).select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -95,7 +104,7 @@ def sequence_within(
     )
     seq = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias(out_col)
     extra = [F.col("_part").alias(part_col)] if part_col else []
-    return pinned.join(spans, ["_part", *group_cols]).select(*keep, seq, *extra)
+    return pinned.join(pin(spans, "spans"), ["_part", *group_cols]).select(*keep, seq, *extra)
 
 
 def pin(df: DataFrame, name: str) -> DataFrame:
@@ -134,7 +143,7 @@ def place_in_scan(
     )
     place = (F.col("_before") + F.col("_scan_row") - F.col("_first") + 1).cast("bigint")
     return (
-        tagged.join(splits, [*group_cols, split_col])
+        tagged.join(pin(splits, "splits"), [*group_cols, split_col])
         .withColumn(out_col, place)
         .drop("_scan_row", "_first", "_before")
     )

@@ -13,8 +13,9 @@ the rule they break.  A file is *position-valid* when its records pass rules 2
 and 3, which is all the POS-only sorts need.
 
 Records meet their file's contig names in one equi-join on ``(file_id, rname)``.
-The name table has one row per declared contig, so adaptive execution usually
-broadcasts it; beyond the broadcast threshold it becomes a shuffle join whose
+The name table has one row per declared contig and the table of invalid files one per
+file.  Both are written first, so Spark knows their sizes and broadcasts them without
+shuffling a record; beyond the broadcast threshold they become shuffle joins whose
 hot keys (``*`` of a large file) are split by skew-join handling.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from alignsort.functions import sam
 from alignsort.operators.dictionary import contig_lookup, parsed_sequence_headers
 from alignsort.operators.lines import file_line_stats
+from alignsort.operators.ordering import pin
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def checked_records(lines: DataFrame) -> DataFrame:
         sam.pos().alias("pos"),
         sam.record_rule().alias("local_rule"),
     )
-    keyed = records.join(contig_lookup(lines), ["file_id", "rname"], "left")
+    keyed = records.join(pin(contig_lookup(lines), "contigs"), ["file_id", "rname"], "left")
     rule = F.coalesce(
         F.col("local_rule"),
         F.when(F.col("ordinal").isNull(), F.lit(sam.UNKNOWN_CONTIG)),
@@ -63,13 +65,17 @@ def checked_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every line that breaks a rule: ``file_id, line_no, reason, line``."""
+def bad_lines(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Every line that breaks a rule: ``file_id, line_no, reason, line``.
+
+    ``checked`` is the result of :func:`checked_records` where the caller has it already.
+    """
     end = F.try_add("contig_offset", "contig_len")
     sq = parsed_sequence_headers(lines).where(F.col("rname").isNull() | end.isNull()).select(
         "file_id", "line_no", F.lit(sam.BAD_SQ).alias("reason"), "line"
     )
-    records = checked_records(lines).where(F.col("rule").isNotNull()).select(
+    checked = checked_records(lines) if checked is None else checked
+    records = checked.where(F.col("rule").isNotNull()).select(
         "file_id", "line_no", F.col("rule").alias("reason"), "line"
     )
     return sq.unionByName(records)
@@ -127,9 +133,24 @@ def validate_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def invalid_files(lines: DataFrame) -> DataFrame:
-    """Files with at least one rule-breaking line (``file_id`` once)."""
-    return bad_lines(lines).select("file_id").distinct()
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """Files that are not sorted, with why: ``file_id, reason, line_no, rname, line``.
+
+    The line is the first that breaks the file's first broken rule; ``rname`` is the contig
+    it names, null for a header line.
+    """
+    return file_status(lines).where(F.col("status") == "invalid").select(
+        "file_id",
+        "reason",
+        F.col("bad_line_no").alias("line_no"),
+        F.when(sam.is_record("bad_line"), sam.rname("bad_line")).alias("rname"),
+        F.col("bad_line").alias("line"),
+    )
+
+
+def invalid_files(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Files with at least one rule-breaking line (``file_id`` once), as a written table."""
+    return pin(bad_lines(lines, checked).select("file_id").distinct(), "invalid-files")
 
 
 def valid_files(lines: DataFrame) -> DataFrame:
@@ -139,7 +160,8 @@ def valid_files(lines: DataFrame) -> DataFrame:
 
 def valid_records(lines: DataFrame) -> DataFrame:
     """Keyed records (see :func:`checked_records`) of the files that break no rule."""
-    return checked_records(lines).join(invalid_files(lines), "file_id", "left_anti")
+    checked = checked_records(lines)
+    return checked.join(invalid_files(lines, checked), "file_id", "left_anti")
 
 
 def position_records(lines: DataFrame) -> DataFrame:
@@ -150,7 +172,7 @@ def position_records(lines: DataFrame) -> DataFrame:
     records = lines.where(sam.is_record()).select(
         "file_id", "line_no", "line", sam.pos().alias("pos"), sam.record_rule().alias("_rule")
     )
-    broken = records.where(F.col("_rule").isNotNull()).select("file_id").distinct()
+    broken = pin(records.where(F.col("_rule").isNotNull()).select("file_id").distinct(), "broken-files")
     return records.join(broken, "file_id", "left_anti").drop("_rule")
 
 

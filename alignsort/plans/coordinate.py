@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from alignsort.functions import sam
 from alignsort.operators import buckets
 from alignsort.operators.dictionary import contig_lookup, dictionary_files
-from alignsort.operators.ordering import range_sorted, sequence_within
+from alignsort.operators.ordering import pin, range_sorted, sequence_within
 from alignsort.operators.validation import valid_records, valid_files
 from alignsort.sources.text import number_parts, read_parts, write_text
 
@@ -72,7 +72,7 @@ def with_aligned_buckets(records: DataFrame, lines: DataFrame, n: int = buckets.
     widths = dictionary_files(lines).select(
         "file_id", buckets.aligned_width("genome_len", n).alias("width")
     )
-    return records.join(widths, "file_id").withColumn(
+    return records.join(pin(widths, "widths"), "file_id").withColumn(
         "bucket", buckets.aligned_bucket("sort_key", "width", n)
     )
 
@@ -175,7 +175,7 @@ def read_coordinate_parts(
     sort_key, line``.
     """
     parts = number_parts(read_parts(spark, path, partition_schema), ["file_id"], part_cols)
-    offsets = contig_lookup(lines).select("file_id", "rname", "contig_offset")
+    offsets = pin(contig_lookup(lines).select("file_id", "rname", "contig_offset"), "contigs")
     keyed = parts.select("*", sam.rname().alias("rname"), sam.pos().alias("pos")).join(
         offsets, ["file_id", "rname"]
     )
@@ -188,7 +188,7 @@ def with_header(lines: DataFrame) -> DataFrame:
     """Header lines of valid files followed by their records in coordinate order.
 
     Columns: ``file_id, is_header, line`` plus the ordering columns ``_section,
-    _k1, _k2, _k3, _k4``.
+    _k1, _k2, _k3``.
     """
     records = coordinate_records(lines).select(
         "file_id",
@@ -197,8 +197,7 @@ def with_header(lines: DataFrame) -> DataFrame:
         F.lit(1).alias("_section"),
         F.col("sort_key").alias("_k1"),
         F.col("ordinal").alias("_k2"),
-        F.col("line").alias("_k3"),
-        F.col("line_no").alias("_k4"),
+        F.col("line_no").alias("_k3"),
     )
     valid = valid_files(lines)
     header = (
@@ -211,14 +210,13 @@ def with_header(lines: DataFrame) -> DataFrame:
             F.lit(0).alias("_section"),
             F.col("line_no").alias("_k1"),
             F.lit(0).cast("bigint").alias("_k2"),
-            F.lit("").alias("_k3"),
-            F.col("line_no").alias("_k4"),
+            F.col("line_no").alias("_k3"),
         )
     )
     return header.unionByName(records)
 
 
-_HEADER_ORDER = ["_section", "_k1", "_k2", "_k3", "_k4"]
+_HEADER_ORDER = ["_section", "_k1", "_k2", "line", "_k3"]
 
 
 def coordinate_sort_with_header(lines: DataFrame) -> DataFrame:

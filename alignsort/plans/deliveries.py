@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from alignsort.operators.dictionary import dictionary_fingerprint
-from alignsort.operators.ordering import sequence_within
+from alignsort.operators.ordering import pin, sequence_within
 from alignsort.operators.validation import file_status
 from alignsort.plans.coordinate import COORDINATE_ORDER, coordinate_records, write_sorted_records
 from alignsort.sources.text import number_parts, read_parts
@@ -71,9 +71,7 @@ def upsert_sorted_by_path(deliveries: DataFrame, lines: DataFrame, table_path: s
         candidates = candidates.join(held, "path", "left").where(
             F.col("_held").isNull() | (F.col("_new") > F.col("_held"))
         )
-    chosen = candidates.select(
-        "path", F.col("_new.file_id").alias("file_id"), F.col("_new.landed_at").alias("landed_at")
-    )
+    chosen = pin(candidates.select("path", "_new.file_id", "_new.landed_at"), "chosen-deliveries")
     chosen_lines = lines.join(chosen.select("file_id"), "file_id", "left_semi")
     records = sorted_by_file(chosen_lines).join(chosen, "file_id")
     # One version row (seq 0) per replaced path, so a delivery without records
@@ -134,7 +132,7 @@ def merge_sample_files_by_coordinate(deliveries: DataFrame, lines: DataFrame) ->
     groups = samples.join(current, "file_id", "left_semi").join(
         dictionary_fingerprint(lines), "file_id"
     )
-    records = coordinate_records(lines).join(groups, "file_id")
+    records = coordinate_records(lines).join(pin(groups, "merge-groups"), "file_id")
     ordered = sequence_within(
         records,
         ["sample", "dictionary_id"],

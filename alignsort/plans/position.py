@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from alignsort.functions import sam
 from alignsort.operators import buckets
-from alignsort.operators.ordering import range_sorted, sequence_within
+from alignsort.operators.ordering import pin, range_sorted, sequence_within
 from alignsort.operators.validation import position_records
 from alignsort.sources.text import concat_key_line, number_parts, read_parts, write_text
 
@@ -37,9 +37,8 @@ def max_position(lines: DataFrame) -> DataFrame:
 def with_max_position(lines: DataFrame) -> DataFrame:
     """Position records with their file's largest POS (``max_pos``), from a per-file aggregate."""
     records = position_records(lines)
-    return records.join(
-        records.groupBy("file_id").agg(F.max("pos").alias("max_pos")), "file_id"
-    )
+    tops = pin(records.groupBy("file_id").agg(F.max("pos").alias("max_pos")), "max-positions")
+    return records.join(tops, "file_id")
 
 
 def position_keys_only(lines: DataFrame) -> DataFrame:
@@ -158,7 +157,7 @@ def write_position_sorted(lines: DataFrame, path: str, n: int | None = None) ->
     """Write records in POS order under ``path/file_id=<id>/`` and return how many were written."""
     ordered = range_sorted(position_records(lines), ["file_id", *POSITION_ORDER], n)
     write_text(ordered, path, partition_by=["file_id"])
-    return lines.sparkSession.read.text(path).count()
+    return lines.sparkSession.read.option("lineSep", "\n").text(path).count()
 
 
 def position_keys_counts(lines: DataFrame, n_partitions: int | None = None) -> tuple[int, int]:

@@ -26,7 +26,7 @@ from alignsort.plans.position import (
 
 HOT_KEYS = 10  # keys listed per file by hot_sort_keys
 BOUNDARY_ACCURACY = 10000  # percentile sketch accuracy: rank error at most N / 10000
-DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-key estimate
+DISTINCT_RSD = 0.005  # relative standard deviation of the distinct-key estimate
 
 
 def hot_sort_keys(lines: DataFrame, k: int = HOT_KEYS) -> DataFrame:

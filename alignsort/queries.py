@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alignsort.operators import buckets, dictionary, lines as line_ops, validation
+from alignsort.operators import buckets, dictionary, lines as line_ops, typed, validation
 from alignsort.operators.ordering import pin
 from alignsort.plans import coordinate, deliveries, position, reports, requests
 from alignsort.session import new_work_dir
@@ -32,6 +32,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.lines_once(tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet"))
 
 
+def _header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.header_lines_once(tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet"))
+
+
+def _line_starts(spark: SparkSession, tables_dir: str, fields: int) -> DataFrame:
+    """Lines cut after their first fields, for jobs that read no more of them."""
+    raw = tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet")
+    return tables.lines_once(raw, F.substring_index("line", "\t", fields))
+
+
 def _shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with copies removed, written once as a table in the shared work folder.
 
@@ -44,6 +54,13 @@ def _shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pin(_lines(spark, tables_dir), "lines")
 
 
+def _report_rejected(lines: DataFrame) -> None:
+    """Write which files are left out, with the first line or contig at fault, and log where."""
+    out = new_work_dir(lines.sparkSession, "rejected-files")
+    validation.rejected_files(lines).write.parquet(out)
+    log.info("files left out are listed in %s", out)
+
+
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.deliveries_once(tables.read_sam_files(spark, f"{tables_dir}/sam_files.parquet"))
 
@@ -69,7 +86,7 @@ def record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``@SQ`` lines with their place among the file's ``@SQ`` lines."""
-    return dictionary.sequence_header_lines(_lines(spark, tables_dir))
+    return dictionary.sequence_header_lines(_header_lines(spark, tables_dir))
 
 
 def record_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,37 +96,42 @@ def record_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RNAME of every record, as written."""
-    return line_ops.record_contigs(_lines(spark, tables_dir))
+    return line_ops.record_contigs(_line_starts(spark, tables_dir, 3))
 
 
 def sequence_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ordered contig names and lengths of each file with a parsable header."""
-    return dictionary.sequence_dictionary(_lines(spark, tables_dir))
+    """Ordered contig names and lengths of each file with a parsable header.
+
+    The ``@SQ`` lines that fail a file are written to a table beside it.
+    """
+    lines = _header_lines(spark, tables_dir)
+    dictionary.bad_sequence_headers(lines).write.parquet(new_work_dir(spark, "bad-headers"))
+    return dictionary.sequence_dictionary(lines)
 
 
 def contig_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start offset of every declared contig on the file's genome axis."""
-    return dictionary.contig_offsets(_lines(spark, tables_dir))
+    return dictionary.contig_offsets(_header_lines(spark, tables_dir))
 
 
 def offsets_with_unplaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contig offsets plus the unplaced contig ``*`` at the genome length."""
-    return dictionary.offsets_with_unplaced(_lines(spark, tables_dir))
+    return dictionary.offsets_with_unplaced(_header_lines(spark, tables_dir))
 
 
 def latest_offset_per_contig(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One offset per contig name, from its last declaration."""
-    return dictionary.latest_offset_per_contig(_lines(spark, tables_dir))
+    return dictionary.latest_offset_per_contig(_header_lines(spark, tables_dir))
 
 
 def genome_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contig count and genome length per file."""
-    return dictionary.genome_length(_lines(spark, tables_dir))
+    return dictionary.genome_length(_header_lines(spark, tables_dir))
 
 
 def header_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header line counts by kind and the claimed sort order per file."""
-    return line_ops.header_summary(_lines(spark, tables_dir))
+    return line_ops.header_summary(_header_lines(spark, tables_dir))
 
 
 def dictionary_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +140,12 @@ def dictionary_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     Files with equal digests put their records on the same genome axis, so their
     coordinate-sorted outputs can be merged.
     """
-    return dictionary.dictionary_fingerprint(_lines(spark, tables_dir))
+    return dictionary.dictionary_fingerprint(_header_lines(spark, tables_dir))
 
 
 def repeated_contig_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contig names declared more than once in a header."""
-    return dictionary.repeated_contig_names(_lines(spark, tables_dir))
+    return dictionary.repeated_contig_names(_header_lines(spark, tables_dir))
 
 
 # Validation -----------------------------------------------------------------
@@ -152,12 +174,26 @@ def unknown_contig_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.unknown_contig_records(_shared_lines(spark, tables_dir))
 
 
+def load_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records as a written table with a column per field; those that do not parse go to another."""
+    lines = _shared_lines(spark, tables_dir)
+    typed.untyped_records(lines).write.parquet(new_work_dir(spark, "untyped-records"))
+    return pin(typed.typed_records(lines), "typed-records")
+
+
+def flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's records counted by alignment flag."""
+    return typed.flag_summary(_line_starts(spark, tables_dir, 2))
+
+
 # Keys and layouts -------------------------------------------------------------
 
 
 def attach_contig_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record of a valid file with its contig's ordinal and offset."""
-    return coordinate.attach_contig_offsets(_shared_lines(spark, tables_dir))
+    """Each record of a valid file with its contig's ordinal and offset; rejected files are reported."""
+    lines = _shared_lines(spark, tables_dir)
+    _report_rejected(lines)
+    return coordinate.attach_contig_offsets(lines)
 
 
 def genome_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +213,7 @@ def binary_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record lines per file."""
-    return line_ops.record_count(_lines(spark, tables_dir))
+    return line_ops.record_count(_line_starts(spark, tables_dir, 1))
 
 
 def max_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +223,7 @@ def max_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aligned range width per file, from the genome length alone."""
-    return coordinate.aligned_width(_lines(spark, tables_dir))
+    return coordinate.aligned_width(_header_lines(spark, tables_dir))
 
 
 def aligned_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +292,7 @@ def hot_sort_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unplaced_share_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of unplaced records per file."""
-    return line_ops.unplaced_share(_lines(spark, tables_dir))
+    return line_ops.unplaced_share(_line_starts(spark, tables_dir, 3))
 
 
 def contig_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,6 +335,7 @@ def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing one folder per non-empty part of every file costs more than the sort.
     """
     lines = _shared_lines(spark, tables_dir)
+    _report_rejected(lines)
     coordinate.write_aligned_parts(lines, new_work_dir(spark, "aligned"))
     return coordinate.coordinate_sort_aligned(lines)
 
@@ -324,10 +361,9 @@ def coordinate_sort_with_header(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def overwrite_sorted_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sort into a folder twice, the second run replacing the first; returns what remains."""
+    """Sort into a folder, replacing what it holds of these files; returns what it holds then."""
     lines = _shared_lines(spark, tables_dir)
     out = new_work_dir(spark, "overwrite")
-    deliveries.overwrite_sorted_output(lines, out, n=3)
     deliveries.overwrite_sorted_output(lines, out)
     return deliveries.read_sorted_output(spark, out)
 
@@ -395,8 +431,10 @@ def strip_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POS, a tab and the line for every record of a position-valid file."""
-    return position.write_keyed_lines_frame(_shared_lines(spark, tables_dir))
+    """POS, a tab and the line for every record of a position-valid file; also written as text."""
+    lines = _shared_lines(spark, tables_dir)
+    position.write_keyed_lines(lines, new_work_dir(spark, "keyed"))
+    return position.write_keyed_lines_frame(lines)
 
 
 # Deliveries and requests ---------------------------------------------------------
@@ -408,15 +446,10 @@ def latest_delivery_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_sorted_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-path sorted table after merging the deliveries in two landing-time batches, and re-running."""
+    """Per-path sorted table after merging all deliveries."""
     lines = _shared_lines(spark, tables_dir)
-    log = _deliveries(spark, tables_dir)
     table = new_work_dir(spark, "by-path")
-    middle = log.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
-    if middle is not None:
-        deliveries.upsert_sorted_by_path(log.where(F.col("landed_at") <= middle), lines, table)
-    deliveries.upsert_sorted_by_path(log, lines, table)
-    deliveries.upsert_sorted_by_path(log, lines, table)
+    deliveries.upsert_sorted_by_path(_deliveries(spark, tables_dir), lines, table)
     return deliveries.sorted_table(spark, table)
 
 

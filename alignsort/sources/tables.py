@@ -7,7 +7,10 @@ twice; the ``*_once`` helpers drop such exact copies by their key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from alignsort.functions import sam
 
 SAM_LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 SAM_FILES_SCHEMA = (
@@ -35,16 +38,32 @@ def read_sort_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SORT_REQUESTS_SCHEMA).parquet(path)
 
 
-def lines_once(raw: DataFrame) -> DataFrame:
+def lines_once(raw: DataFrame, text: Column | str = "line") -> DataFrame:
     """Each ``(file_id, line_no)`` once.
 
     Rows that share that key are loader copies with the same text, so dropping
     exact repeats of the whole row keeps one of each.  Grouping on all three
     columns keeps the aggregation hash-based (no sort); the shuffle is hashed on the
     row, so a file of any size spreads over all tasks, and copies are merged
-    map-side first.
+    map-side first.  ``text`` may be the part of the line that a job reads, such as its
+    first fields; the rest then stays out of the shuffle.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return raw.select("file_id", "line_no", text.alias("line")).distinct()
+
+
+def header_lines_once(raw: DataFrame) -> DataFrame:
+    """Each file's header lines once, and one blank line without a number for all its records.
+
+    The blank line keeps a file without a header in the result.  Records merge into it
+    before the shuffle, so none of their text moves.
     """
-    return raw.select("file_id", "line_no", "line").distinct()
+    header = sam.is_header()
+    return raw.select(
+        "file_id",
+        F.when(header, F.col("line_no")).alias("line_no"),
+        F.when(header, F.col("line")).otherwise(F.lit("")).alias("line"),
+    ).distinct()
 
 
 def deliveries_once(raw: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ def test_sort_requests_resume_without_redoing(spark, data_dir, work_dir):
     assert ran_first == first.count()
     assert requests.run_sort_requests(checked, lines, out, status) == n_ok - ran_first
     assert requests.run_sort_requests(checked, lines, out, status) == 0
-    done = spark.read.parquet(status)
+    recorded = spark.read.parquet(status)
+    assert recorded.count() == checked.count() == recorded.select("request_id").distinct().count()
+    done = recorded.where("status = 'done'")
     assert done.count() == n_ok == done.select("request_id").distinct().count()
     # Parts of requests finished before the stop are left as they were.
     assert set(written_first) <= set(glob.glob(f"{out}/request_id=*/part=*/*.txt"))
