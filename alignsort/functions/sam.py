@@ -106,7 +106,7 @@ def sq_name(line: Column | str = "line") -> Column:
 def sq_length(line: Column | str = "line") -> Column:
     """Digits after ``LN:`` in the first field starting ``LN:``, as a number.
 
-    Null when the tag is missing or its value is not 1 to 18 ASCII digits.  Tags are
+    Null when the tag is missing or its value is not ASCII digits that fit 64 bits.  Tags are
     found by name, so ``LN`` before ``SN`` parses.
     """
     c = _col(line)
