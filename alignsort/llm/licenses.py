@@ -4,13 +4,15 @@ Every sentence is normalised to lower-case words and looked up among the known l
 sentences.  The identifiers found in a text, in order, are then matched against rules:
 each rule is an ordered sequence of identifiers that states one licence.  So a licence is
 recognised from its wording whatever its line breaks and punctuation, and a stray common
-sentence alone proves nothing unless a rule says so.
+sentence alone proves nothing unless a rule says so.  Known sentences are cut into pieces
+in the same way as the texts, since some hold a colon or semicolon.
 
 All of it is column expressions on one row at a time, without a shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +70,32 @@ RULES = (
     ("proprietary", ("reserved",)),
 )
 
+#: Every rule has a sentence with one of these, so texts without them state no known licence.
+HINT = r"(?i)licen[cs]|permission|reserved"
+_AFTER_MARK = r"(?<=[.;:!?])\s+"
+
+
+def _pieces(sentence: str) -> list[str]:
+    """The normalised pieces that :func:`sentences_of` cuts a known sentence into."""
+    return [" ".join(re.findall("[a-z0-9]+", piece.lower())) for piece in re.split(_AFTER_MARK, sentence)]
+
+
+def _inner_breaks() -> str:
+    """A pattern for line breaks before a capital letter that fall inside a known sentence."""
+    following: dict[str, set[str]] = {}
+    for sentence in SENTENCES.values():
+        words = re.findall("[A-Za-z0-9]+", sentence)
+        for word, after in zip(words, words[1:]):
+            if after[0].isupper():
+                following.setdefault(word, set()).add(after)
+    gap = r"[^\p{L}\p{N}\n]"
+    return "|".join(
+        rf"(?<=\b{word}{gap}{{0,4}})\n{gap}*(?:{'|'.join(sorted(after))})\b" for word, after in sorted(following.items())
+    )
+
+
+_CUT = rf"{_AFTER_MARK}|(?=\n)(?!{_inner_breaks()})\n\s*(?=\p{{Lu}}|\n)"
+
 
 def _normal(sentence: Column) -> Column:
     """Lower-case words of letters and digits, one space apart."""
@@ -78,9 +106,10 @@ def sentences_of(text: Column) -> Column:
     """The sentences of a text: cut after closing marks and at empty lines or full lines.
 
     A single line break inside a sentence does not end it: a line ends one only after a
-    closing mark or before a capital letter.
+    closing mark or before a capital letter, unless the words around the break stand side
+    by side in a known sentence.
     """
-    return F.split(text, r"(?<=[.;:!?])\s+|\n\s*(?=\p{Lu}|\n)")
+    return F.split(text, _CUT)
 
 
 def license_matches(docs: DataFrame) -> DataFrame:
@@ -88,28 +117,44 @@ def license_matches(docs: DataFrame) -> DataFrame:
 
     ``sentence_ids`` is the rule's sequence, and ``first_sentence`` counts the text's sentences
     from 0 to where the first match begins.  A rule matches when its sentences follow each
-    other among the text's licence sentences.  Null, empty and licence-free texts have no rows,
-    and each repeated row is reported.  Only ``doc_id`` and ``text`` are read.
+    other among the text's licence sentences and no longer rule goes on from there.
+    Null, empty and licence-free texts have no rows, and each repeated row is
+    reported.  Only ``doc_id`` and ``text`` are read.
     """
-    known = F.create_map(*chain.from_iterable((_normal(F.lit(s)), F.lit(i)) for i, s in SENTENCES.items()))
+    pieces = {i: _pieces(s) for i, s in SENTENCES.items()}
+    numbers = {piece: n for n, piece in enumerate(sorted(set(chain.from_iterable(pieces.values()))))}
+    known = F.create_map(*map(F.lit, chain.from_iterable(numbers.items())))
     named = F.transform(
         sentences_of(text_of("text")), lambda s, k: F.struct(F.try_element_at(known, _normal(s)).alias("id"), k.alias("at"))
     )
-    found = docs.select("doc_id", F.filter(named, lambda x: x["id"].isNotNull()).alias("found"))
+    hinted = docs.filter(F.col("text").rlike(HINT))
+    found = hinted.select("doc_id", F.filter(named, lambda x: x["id"].isNotNull()).alias("found"))
     found = found.filter(F.size("found") > 0)
 
-    def first_match(ids: tuple[str, ...]) -> Column:
+    sequences = [[numbers[piece] for i in ids for piece in pieces[i]] for _, ids in RULES]
+
+    def rule(name: str, ids: tuple[str, ...], sequence: list[int]) -> Column:
+        n = len(sequence)
+        longer = [s[n] for s in sequences if len(s) > n and s[:n] == sequence]
+        return F.struct(
+            F.lit(name).alias("license"),
+            F.array(*map(F.lit, ids)).alias("sentence_ids"),
+            F.array(*map(F.lit, sequence)).alias("sequence"),
+            F.array(*map(F.lit, longer)).cast("array<int>").alias("longer"),
+        )
+
+    def first_match(r: Column) -> Column:
+        n = F.size(r["sequence"])
         here = F.filter(
-            "found", lambda x, k: F.transform(F.slice("found", k + 1, len(ids)), lambda y: y["id"]) == F.array(*map(F.lit, ids))
+            "found",
+            lambda x, k: (F.transform(F.slice("found", k + 1, n), lambda y: y["id"]) == r["sequence"])
+            & ~F.coalesce(F.array_contains(r["longer"], F.get("found", k + n)["id"]), F.lit(False)),
         )
         return F.get(here, F.lit(0))["at"]
 
-    rules = [
-        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, ids)).alias("sentence_ids"), first_match(ids).alias("first_sentence"))
-        for name, ids in RULES
-    ]
-    return (
-        found.select("doc_id", F.explode(F.array(*rules)).alias("match"))
-        .filter("match.first_sentence IS NOT NULL")
-        .select("doc_id", "match.*")
+    rules = F.array(*(rule(*one, sequence) for one, sequence in zip(RULES, sequences, strict=True)))
+    matches = F.transform(
+        rules, lambda r: F.struct(r["license"].alias("license"), r["sentence_ids"].alias("sentence_ids"), first_match(r).alias("first_sentence"))
     )
+    stated = found.select("doc_id", F.filter(matches, lambda m: m["first_sentence"].isNotNull()).alias("stated"))
+    return stated.select("doc_id", F.explode("stated").alias("match")).select("doc_id", "match.*")

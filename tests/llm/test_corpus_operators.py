@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -180,6 +181,34 @@ def test_licenses_need_their_sentences_in_order(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (3, "CC-BY-NC-4.0")}
 
 
+def test_every_license_rule_matches_its_own_notice_at_any_line_width(spark):
+    rows, want = [], set()
+    for name, ids in licenses.RULES:
+        notice = [licenses.SENTENCES[i] for i in ids]
+        assert re.search(licenses.HINT, " ".join(notice))
+        for width in (30, 47, 64, 76):
+            want.add((len(rows), name))
+            rows.append((len(rows), "Copyright 2020 A. Writer\n\n" + "\n".join(textwrap.fill(s, width) for s in notice) + "\n\nMore text."))
+    found = licenses.license_matches(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted(want)
+
+
+def test_standard_notices_with_their_usual_line_breaks(spark):
+    gpl = """Frob, a tool.
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+    texts = [gpl]
+    found = licenses.license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL-3.0-or-later")]
+
+
 def test_main_text_leaves_boilerplate_out():
     page = (
         "<html><head><title>T</title><script>if (a<b) x('</p>')</script></head><body><nav><a href=x>Home</a></nav>"
