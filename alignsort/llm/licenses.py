@@ -35,49 +35,156 @@ SENTENCES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial "
         "portions of the Software."
     ),
+    "mit-notice-next": (
+        "The above copyright notice and this permission notice (including the next paragraph) shall be included in "
+        "all copies or substantial portions of the Software."
+    ),
     "apache-name": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
-    "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
+    "bsd-source": (
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer."
+    ),
+    "bsd-binary": (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution."
+    ),
+    "bsd-advertising": (
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement:"
+    ),
+    "bsd-endorse": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    ),
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
-    "gpl-hope": (
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    "0bsd-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted."
     ),
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions:"
+    ),
+    "boost-grant": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+        "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+        "permit third-parties to whom the Software is furnished to do so, all subject to the following:"
+    ),
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
+    "lgpl-title": "GNU LESSER GENERAL PUBLIC LICENSE",
+    "gnu3-date": "Version 3, 29 June 2007",
+    "cc0-dedicated": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide."
+    ),
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-purpose": "Statement of Purpose",
     "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
     "cc-by-name": "Licensed under CC BY 4.0.",
     "cc-by-sa-name": "Licensed under CC BY-SA 4.0.",
     "reserved": "All rights reserved.",
 }
 
-# Ordered sentence identifiers that state a licence (SPDX identifiers, or "proprietary").
-RULES = (
+# Ordered sentence identifiers that state a licence (SPDX identifiers, or PROPRIETARY).
+PROPRIETARY = "proprietary"
+RULES = [
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("MIT", ("mit-grant", "mit-notice-next")),
     ("Apache-2.0", ("apache-name",)),
     ("Apache-2.0", ("apache-grant", "apache-use")),
+    ("BSD-2-Clause", ("bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-4-Clause", ("bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("MPL-2.0", ("mpl-form",)),
     ("GPL-3.0-only", ("gpl3-name",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
+    ("LGPL-3.0-only", ("lgpl-title", "gnu3-date")),
+    ("CC0-1.0", ("cc0-dedicated",)),
+    ("CC0-1.0", ("cc0-title", "cc0-purpose")),
     ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
     ("CC-BY-4.0", ("cc-by-name",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
-    ("proprietary", ("reserved",)),
-)
+    (PROPRIETARY, ("reserved",)),
+]
+
+# The GNU notices differ in name and version.  They begin with "<program> is free software",
+# which is left out because every program puts its own name there.
+_FREE = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+for _spdx, _name, _version in (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+):
+    for _form, _ending, _extent in (
+        ("free", ", either version {} of the License, or (at your option) any later version.", "or-later"),
+        ("free-cut", "; either version {} of the License, or (at your option) any later version.", "or-later"),
+        ("only", ", version {} of the License.", "only"),
+        ("only-cut", "; version {} of the License.", "only"),
+        ("only-short", ", version {}.", "only"),
+    ):
+        _id = f"{_spdx.lower()}-{_form}"
+        SENTENCES[_id] = _FREE.format(_name) + _ending.format(_version)
+        RULES.append((f"{_spdx}-{_extent}", (_id,)))
+    _id = f"{_spdx.lower()}-only-inside"
+    SENTENCES[_id] = _FREE.format(f"{_name} version {_version}") + "."
+    RULES.append((f"{_spdx}-only", (_id,)))
+
+# Short notices that name the licence.
+for _spdx, _name in (
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("ISC", "the ISC License"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("GPL-2.0-only", "the GNU General Public License, version 2"),
+    ("LGPL-2.1-only", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0-only", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0-only", "the GNU Affero General Public License, version 3"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC-BY-4.0", "a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+):
+    for _form in ("Licensed", "Released", "This work is licensed"):
+        _id = f"{_spdx.lower()}-{_form.split()[0].lower()}"
+        SENTENCES[_id] = f"{_form} under {_name}."
+        RULES.append((_spdx, (_id,)))
 
 #: Every rule has a sentence with one of these, so texts without them state no known licence.
-HINT = r"(?i)licen[cs]|permission|reserved"
+HINT = r"(?i)licen[cs]|permission|redistributions|reserved|unencumbered|neighboring|CC0"
 _AFTER_MARK = r"(?<=[.;:!?])\s+"
+# Whose name may not endorse products differs from text to text.
+_WHOSE_NAME = "^.* (?=to endorse or promote products derived from this software)"
 
 
 def _pieces(sentence: str) -> list[str]:
     """The normalised pieces that :func:`sentences_of` cuts a known sentence into."""
-    return [" ".join(re.findall("[a-z0-9]+", piece.lower())) for piece in re.split(_AFTER_MARK, sentence)]
+    words = (" ".join(re.findall("[a-z0-9]+", piece.lower())) for piece in re.split(_AFTER_MARK, sentence))
+    return [re.sub(_WHOSE_NAME, "", piece) for piece in words]
 
 
 def _inner_breaks() -> str:
@@ -99,7 +206,8 @@ _CUT = rf"{_AFTER_MARK}|(?=\n)(?!{_inner_breaks()})\n\s*(?=\p{{Lu}}|\n)"
 
 def _normal(sentence: Column) -> Column:
     """Lower-case words of letters and digits, one space apart."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, _WHOSE_NAME, "")
 
 
 def sentences_of(text: Column) -> Column:
@@ -117,8 +225,9 @@ def license_matches(docs: DataFrame) -> DataFrame:
 
     ``sentence_ids`` is the rule's sequence, and ``first_sentence`` counts the text's sentences
     from 0 to where the first match begins.  A rule matches when its sentences follow each
-    other among the text's licence sentences and no longer rule goes on from there.
-    Null, empty and licence-free texts have no rows, and each repeated row is
+    other among the text's licence sentences and no longer rule goes on from there.  A text is
+    proprietary only when it states no other licence, since many licences come with "All rights
+    reserved."  Null, empty and licence-free texts have no rows, and each repeated row is
     reported.  Only ``doc_id`` and ``text`` are read.
     """
     pieces = {i: _pieces(s) for i, s in SENTENCES.items()}
@@ -157,4 +266,7 @@ def license_matches(docs: DataFrame) -> DataFrame:
         rules, lambda r: F.struct(r["license"].alias("license"), r["sentence_ids"].alias("sentence_ids"), first_match(r).alias("first_sentence"))
     )
     stated = found.select("doc_id", F.filter(matches, lambda m: m["first_sentence"].isNotNull()).alias("stated"))
-    return stated.select("doc_id", F.explode("stated").alias("match")).select("doc_id", "match.*")
+    others = F.filter("stated", lambda m: m["license"] != PROPRIETARY)
+    return stated.select("doc_id", F.explode(F.when(F.size(others) > 0, others).otherwise(F.col("stated"))).alias("match")).select(
+        "doc_id", "match.*"
+    )

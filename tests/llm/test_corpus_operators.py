@@ -204,9 +204,29 @@ def test_standard_notices_with_their_usual_line_breaks(spark):
     but WITHOUT ANY WARRANTY; without even the implied warranty of
     MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
     GNU General Public License for more details."""
-    texts = [gpl]
+    bsd = """Copyright (c) 2020, Frob Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    endorse = """
+3. Neither the name of Frob Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    texts = [gpl, bsd, bsd + endorse, "Copyright 2020 Frob Inc.\nAll rights reserved."]
     found = licenses.license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
-    assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL-3.0-or-later")]
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (0, "GPL-3.0-or-later"), (1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "proprietary")
+    ]
 
 
 def test_main_text_leaves_boilerplate_out():
