@@ -6,8 +6,9 @@ machine (Rendle, 2010) gives every term a weight and a short vector.  The produc
 these vectors model pairs of terms, such as an insult beside a group's name, that are
 harmless or rare alone.
 
-The model is fitted on the driver from a bounded sample of labelled documents.  Scoring
-then reads every whole text once, in Arrow batches, without a shuffle.
+The model is fitted on the driver from a bounded sample of labelled documents.  Its bias is
+then corrected to the share of toxic documents among all labels, so that a score means the
+same whatever the sample's balance.  Scoring reads every whole text once, in Arrow batches, without a shuffle.
 """
 
 from __future__ import annotations
@@ -126,11 +127,10 @@ def _sample_terms(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray],
                 [batch.column("doc_id"), batch.column("toxic"), pa.array(terms, pa.binary())], ["doc_id", "toxic", "terms"]
             )
 
-    one = labels.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = None
     for label in (0, 1):
-        part = one.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(SAMPLE_PER_CLASS)
+        part = labels.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(SAMPLE_PER_CLASS)
         chosen = part if chosen is None else chosen.union(part)
     rows = utf8_rows(docs).join(F.broadcast(chosen), "doc_id")
     found = rows.select("doc_id", "toxic", "body").mapInArrow(run, "doc_id bigint, toxic int, terms binary")
@@ -140,8 +140,19 @@ def _sample_terms(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray],
 
 
 def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """A model from ``labels(doc_id, toxic)`` of ``docs``; rows with null labels are ignored."""
-    return fit(*_sample_terms(docs, labels))
+    """A model from ``labels(doc_id, toxic)`` of ``docs``; rows with null labels are ignored.
+
+    A class with more labels than the sample takes is under-represented in it.  Adding the log
+    of the classes' sampling ratio to the bias undoes that (King and Zeng, 2001).
+    """
+    known = labels.filter("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")
+    )
+    model = fit(*_sample_terms(docs, known))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    clean, toxic = (max(1.0, counts.get(k, 0) / SAMPLE_PER_CLASS) for k in (0, 1))
+    model.bias += float(np.log(toxic / clean))
+    return model
 
 
 def scores(docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:

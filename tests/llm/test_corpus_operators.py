@@ -255,6 +255,17 @@ def test_toxicity_learns_a_pair_and_held_out_texts(spark):
     assert sum(r.predicted == (r.doc_id % 3 == 0) for r in new) >= 0.95 * len(new)
 
 
+def test_toxicity_scores_keep_the_share_of_toxic_labels_in_a_balanced_sample(spark, monkeypatch):
+    """One text in ten is labelled toxic, whatever its invented words."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("klmnop", k=6)) for _ in range(50)]
+    rows = [(i, " ".join(rng.sample(words, 8)), int(i % 10 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 200)
+    scored = toxicity.scores(table, toxicity.train(table, table.select("doc_id", "toxic"))).collect()
+    assert np.mean([r.score for r in scored]) == pytest.approx(0.1, abs=0.05)
+
+
 def test_weak_labels_agree_with_the_better_labellers():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.8
