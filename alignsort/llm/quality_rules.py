@@ -1,11 +1,11 @@
 """Quality rules: form measures and a hashed n-gram log-likelihood ratio.
 
-Two multinomials over hashed n-grams are estimated from all documents: one from the whole
-corpus, one from its trusted part, the documents in plain prose form.  A document's score is
-the log-likelihood ratio of the two, divided by its length (the importance weight of Xie et
-al., "Data Selection for Language Models via Importance Resampling", 2023).  A fixed threshold
-on the score decides, so each document's fate depends on its text and the corpus only, not on
-chance.
+Two multinomials over hashed n-grams, single words and pairs of neighbouring words, are
+estimated from all documents: one from the whole corpus, one from its trusted part, the
+documents in plain prose form.  A document's score is the log-likelihood ratio of the two,
+divided by its length in words (the importance weight of Xie et al., "Data Selection for
+Language Models via Importance Resampling", 2023).  A fixed threshold on the score decides,
+so each document's fate depends on its text and the corpus only, not on chance.
 
 The two multinomials and their log-likelihoods are those of Spark's multinomial naive Bayes
 with the classes "any document" and "trusted document".  Everything runs in DataFrame
@@ -95,6 +95,14 @@ def _plain_prose() -> Column:
     )
 
 
+def _terms() -> Column:
+    """The words and the pairs of neighbouring words of ``words``; no word holds a space."""
+    words = F.col("words")
+    first = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    pairs = F.zip_with(first, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, pairs)
+
+
 def _log_likelihood_ratios(measured: DataFrame) -> DataFrame:
     """Add ``ratio``, the log-likelihood of ``ngrams`` as trusted text less that as any text.
 
@@ -115,12 +123,13 @@ def quality_verdicts(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
     """Form measures and verdict per row of ``docs(doc_id, text)``; other columns are not read.
 
     ``base_failed`` marks texts of under ``MIN_WORDS`` words or with more than half their words in
-    repeated windows.  ``score`` is the length-normalised log-likelihood ratio (0 for a text
+    repeated windows.  ``score`` is the log-likelihood ratio of all n-grams per word (0 for a text
     without words), and ``kept`` says that the base rules hold and the score reaches ``min_score``.
     Each row is judged by itself, so repeated rows get equal verdicts.
     """
-    hashed = HashingTF(numFeatures=BUCKETS, inputCol="words", outputCol="ngrams").transform(form_measures(docs))
-    measured = pin(hashed.withColumn("trusted", _plain_prose()).drop("words", "n_capitals"), "ngrams")
+    terms = form_measures(docs).withColumn("terms", _terms())
+    hashed = HashingTF(numFeatures=BUCKETS, inputCol="terms", outputCol="ngrams").transform(terms)
+    measured = pin(hashed.withColumn("trusted", _plain_prose()).drop("words", "terms", "n_capitals"), "ngrams")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )

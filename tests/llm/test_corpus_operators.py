@@ -181,6 +181,16 @@ def test_licenses_need_their_sentences_in_order(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (3, "CC-BY-NC-4.0")}
 
 
+def test_quality_score_depends_on_word_order(spark):
+    """Invented words: prose has them in one order, junk with symbols in the reverse order."""
+    words = [f"w{chr(97 + i // 10)}{chr(97 + i % 10)}" for i in range(80)]
+    turned = [words[i:] + words[:i] for i in range(40)]
+    rows = [" ".join(t) for t in turned] + [" ".join(t[::-1]) + " # # #" for t in turned] + [" ".join(words[::-1])]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in quality_rules.quality_verdicts(table).collect()}
+    assert score[len(rows) - 1] < score[0] - 0.1
+
+
 def test_every_license_rule_matches_its_own_notice_at_any_line_width(spark):
     rows, want = [], set()
     for name, ids in licenses.RULES:
