@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of tables.
 
 Each function takes a session and the folder that holds ``documents.parquet`` (``doc_id, text,
-source``), ``labels.parquet`` (``doc_id, toxic``) and ``pages.parquet`` (``page_id, url, html``),
+lang, source``), ``labels.parquet`` (``doc_id, toxic``) and ``pages.parquet`` (``page_id, url, html``),
 and returns one row per document, piece, page or match of the whole table.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alignsort.llm import (
+    collocations,
     exact_dedup,
     html_extraction,
     licenses,
@@ -18,6 +19,8 @@ from alignsort.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -81,3 +84,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by form rules and its likeness to plain prose."""
     return quality_rules.quality_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank each language's collocations of two to five words."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer over all documents."""
+    return token_alignment.token_alignments(_table(spark, tables_dir, "documents"))
+
+
+def passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut all passages that occur more than once, and report what each document keeps."""
+    return repeated_passages.cut_repeated_passages(_table(spark, tables_dir, "documents"))
