@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,10 @@ from alignsort.operators.ordering import pin
 LONGEST = 5
 LEAST = 100
 TOP = 2000
-PHRASES_PER_TRIE = 500_000
+PHRASES_PER_TRIE = 100_000
 _SPREAD = 64
+_SEARCHED = 4096  # states searched at once for a gap
+_AT_ONCE = 8_000_000  # bytes of text whose words a task holds in memory, or one text
 
 # What each byte of a text is: part of a word, a gap between words, or the end of a piece.
 _WORD, _GAP, _END = 0, 1, 2
@@ -66,31 +68,46 @@ class PhraseTrie:
         self._lay_out(children, ends, max(len(langs), len(words)))
 
     def _lay_out(self, children: list[dict[int, int]], ends: dict[int, int], n_symbols: int) -> None:
-        """Give every node a state, placing each set of children in the first free gap that fits."""
-        size = 2 * (len(children) + n_symbols) + 2
-        base, check, accepts = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int64)
-        check[0], state, free = 0, {0: 0}, 1
+        """Give every node a state: large sets of children first, in the first gaps that fit, single children last.
+
+        A state's ``base`` may be negative; ``check`` then still tells its children from other states.
+        """
+        used = np.zeros(2 * len(children) + 2 * n_symbols + 2 * _SEARCHED, bool)
+        used[0] = True
+        base, state = np.zeros(len(children), np.int64), np.zeros(len(children), np.int64)
+        several = sorted((k for k, x in enumerate(children) if len(x) > 1), key=lambda k: -len(children[k]))
+        full = 0
+        for node in several:
+            symbols = sorted(children[node])
+            while used[full : full + _SEARCHED].all():
+                full += _SEARCHED
+            start, found = full, ()
+            while not len(found):
+                if start + _SEARCHED + n_symbols > len(used):
+                    used = np.append(used, np.zeros(len(used), bool))
+                found = np.flatnonzero(~used[start : start + _SEARCHED]) + start - symbols[0]
+                for c in symbols:
+                    found = found[~used[found + c]]
+                    if not len(found):
+                        break
+                start += _SEARCHED
+            base[node] = found[0]
+            used[found[0] + np.array(symbols)] = True
+            for c, child in children[node].items():
+                state[child] = found[0] + c
+        single = [(k, *next(iter(x.items()))) for k, x in enumerate(children) if len(x) == 1]
+        if single:
+            nodes, symbols, only = np.array(single).T
+            used = np.append(used, np.zeros(len(single), bool))
+            state[only] = np.flatnonzero(~used)[: len(single)]
+            base[nodes] = state[only] - symbols
+        size = int(state.max()) + 2 * n_symbols + 2
+        self.base, self.check, self.accepts = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int64)
+        self.base[state] = base
         for node, below in enumerate(children):
-            here = state[node]
-            accepts[here] = ends.get(node, -1)
-            if not below:
-                continue
-            symbols = np.fromiter(below, np.int64)
-            while check[free] >= 0:
-                free += 1
-            at = max(free - int(symbols.min()), 0)
-            while True:
-                if (short := at + n_symbols + 2 - len(check)) > 0:
-                    more = max(short, len(check) // 2)
-                    base = np.append(base, np.zeros(more, np.int32))
-                    check = np.append(check, np.full(more, -1, np.int32))
-                    accepts = np.append(accepts, np.full(more, -1, np.int64))
-                if (check[at + symbols] < 0).all():
-                    break
-                at += 1
-            base[here], check[at + symbols] = at, here
-            state.update((child, at + c) for c, child in below.items())
-        self.base, self.check, self.accepts = base, check, accepts
+            for child in below.values():
+                self.check[state[child]] = state[node]
+        self.accepts[state[[*ends]]] = [*ends.values()]
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Every state's next one; -1 where there is none, and for symbol or state -1."""
@@ -126,13 +143,21 @@ def words_and_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, n
     return words.cast(pa.string()).dictionary_encode(), piece, text
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about ``_AT_ONCE`` bytes of text."""
+    sizes = pc.binary_length(batch.column("text")).to_numpy()
+    portion = np.cumsum(sizes, dtype=np.int64) // _AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(batch)]
+    return (batch.slice(lo, hi - lo) for lo, hi in pairwise(cuts))
+
+
 def _extended(docs: DataFrame, trie: PhraseTrie, n_words: int) -> DataFrame:
     """``id, word, n``: how often each phrase of ``trie`` (of ``n_words`` words) is followed by each word."""
     shared = docs.sparkSession.sparkContext.broadcast(trie)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in _portions(whole)):
             words, piece, text = words_and_pieces(batch.column("text"))
             symbols = _symbols(words.dictionary, trie.words)[words.indices.to_numpy()] if n_words else None
             langs = _symbols(batch.column("lang"), trie.langs)

@@ -50,7 +50,7 @@ def rows():
     return [(t, [None, "en", "de", "en", "und"][k % 5], "kept") for k, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("per_trie", [500_000, 7])
+@pytest.mark.parametrize("per_trie", [100_000, 7])
 def test_ranked_phrases_match_plain_counts(spark, rows, monkeypatch, per_trie):
     monkeypatch.setattr(collocations, "PHRASES_PER_TRIE", per_trie)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
