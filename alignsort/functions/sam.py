@@ -86,6 +86,29 @@ def pos(line: Column | str = "line") -> Column:
     return F.when(text.rlike(_POS_PATTERN), text.try_cast("bigint"))
 
 
+def field(number: int, line: Column | str = "line") -> Column:
+    """The field of that number, counted from 0, of a record's eleven; null when the line ends before it."""
+    return F.get(F.split(_col(line), "\t", 12), number)
+
+
+def flag(line: Column | str = "line") -> Column:
+    """FLAG (field 1) as a number; null unless it is 1 to 5 digits."""
+    text = field(1, line)
+    return F.when(text.rlike(r"^[0-9]{1,5}\z"), text.try_cast("int"))
+
+
+def cigar(line: Column | str = "line") -> Column:
+    """CIGAR (field 5), or null unless it is one or more lengths, each with its operation."""
+    text = field(5, line)
+    return F.when(text.rlike(r"^([0-9]{1,9}[MIDNSHP=X])+\z"), text)
+
+
+def cigar_length(cigar: Column, operations: str) -> Column:
+    """How many positions the operations named by the letters in ``operations`` take up together."""
+    lengths = F.regexp_extract_all(cigar, F.lit(f"([0-9]+)[{operations}]"), F.lit(1))
+    return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n.cast("bigint"))
+
+
 def record_rule(line: Column | str = "line") -> Column:
     """The first line-local rule a record breaks: ``short_record``, ``bad_pos`` or null.
 

@@ -26,8 +26,9 @@ interchangeable rows, or be broken by a unique column such as ``line_no``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,21 +76,32 @@ def sequence_within(
     n_partitions: int | None = None,
     out_col: str = "seq",
     part_col: str | None = None,
+    write: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based place of each row in its group, by ``order_cols``.
 
     ``group_cols`` must be non-null.  When ``part_col`` is given, the row's range
-    number (its output part under a sampled layout) is kept in that column.
+    number (its output part under a sampled layout) is kept in that column.  ``write``
+    receives the sorted rows, for a job that also writes them as text: the rows are then
+    sorted once and kept on the executors' disks until both uses are done.
     """
     n = n_partitions or default_partitions(df)
     keep = list(df.columns)
-    keys = [*group_cols, *order_cols]
-    tagged = range_sorted(df, keys, n).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
-    )
-    pinned = pin(tagged, "sorted")
+    ordered = range_sorted(df, [*group_cols, *order_cols], n)
+    if write is not None:
+        ordered = ordered.persist(StorageLevel.DISK_ONLY)
+    try:
+        if write is not None:
+            write(ordered)
+        tagged = ordered.select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
+        )
+        pinned = pin(tagged, "sorted")
+    finally:
+        if write is not None:
+            ordered.unpersist()
     spans = pinned.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
@@ -127,8 +139,11 @@ def place_in_scan(
     its file).  Within a split the scan yields rows in file order, and a split is
     read by one task, so the row's index in its task minus the split's first index
     is its place in the split.  Counts per split give each split's starting number.
+
+    How Spark cuts a file into splits depends on how many cores it has at that moment.  So the
+    scan runs once and is written with its splits, and both counts and numbers come from that table.
     """
-    tagged = df.select("*", F.monotonically_increasing_id().alias("_scan_row"))
+    tagged = pin(df.select("*", F.monotonically_increasing_id().alias("_scan_row")), "scan")
     splits = tagged.groupBy(*group_cols, split_col).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_scan_row").alias("_first")
     )
@@ -147,3 +162,26 @@ def place_in_scan(
         .withColumn(out_col, place)
         .drop("_scan_row", "_first", "_before")
     )
+
+
+def running_sum(
+    df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str, out_col: str
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the group's rows up to this one, by ``order_col``.
+
+    ``order_col`` has no ties within a group.  Rows are cut into ranges, each range is summed on its own, and the
+    totals of a group's earlier ranges are added, so a group of any size spreads over many tasks.
+    """
+    keys = [*group_cols, order_col]
+    ranged = pin(
+        df.repartitionByRange(default_partitions(df), *keys).withColumn("_part", F.spark_partition_id()), "ranges"
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(value_col).alias("_total"))
+    totals = totals.select("_part", *group_cols, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_part", *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn("_sum", F.sum(value_col).over(inside))
+        .join(pin(totals, "range-totals"), ["_part", *group_cols])
+        .select(*df.columns, (F.col("_before") + F.col("_sum")).alias(out_col))
+    )

@@ -105,43 +105,24 @@ def coordinate_sort_global(lines: DataFrame, n_partitions: int | None = None) ->
     return ordered.select("file_id", "seq", "sort_key", "ordinal", "line")
 
 
-def coordinate_sort_aligned(lines: DataFrame, n: int = buckets.ALIGNED_PARTS) -> DataFrame:
-    """Coordinate order with the aligned part of each record.
+def coordinate_sort_aligned(lines: DataFrame, path: str, n: int = buckets.ALIGNED_PARTS) -> DataFrame:
+    """Write records in aligned parts below ``path`` and return their order.
 
+    Part ``i`` of a file is ``path/file_id=<id>/bucket=<i>/``.  Empty parts have no folder, and a part too large
+    for one task is several files whose names follow the order.  Fails when ``path`` exists.
     Columns: ``file_id, seq, bucket, sort_key, line``.  Parts are monotone in the
     order, so the sequence is the one of :func:`coordinate_sort_global`.
     """
     keyed = with_aligned_buckets(coordinate_records(lines), lines, n)
-    ordered = sequence_within(keyed, ["file_id"], COORDINATE_ORDER)
+    ordered = sequence_within(
+        keyed.select("file_id", "bucket", *COORDINATE_ORDER),
+        ["file_id"],
+        ["bucket", *COORDINATE_ORDER],
+        write=lambda rows: write_text(rows, path, partition_by=["file_id", "bucket"]),
+    )
     return ordered.select("file_id", "seq", "bucket", "sort_key", "line")
 
 
-def coordinate_sort_sampled(
-    lines: DataFrame, n: int = buckets.SAMPLED_COORDINATE_PARTS
-) -> DataFrame:
-    """Coordinate order over ``n`` sampled ranges; columns ``file_id, seq, sort_key, line``.
-
-    The ranges are cut from a sample of the keys of all files together, so a
-    file spans at most ``n`` of them and large files get proportionally more.
-    """
-    ordered = sequence_within(coordinate_records(lines), ["file_id"], COORDINATE_ORDER, n)
-    return ordered.select("file_id", "seq", "sort_key", "line")
-
-
-def write_aligned_parts(
-    lines: DataFrame, path: str, n: int = buckets.ALIGNED_PARTS, mode: str = "errorifexists"
-) -> None:
-    """Write record lines as ``path/file_id=<id>/bucket=<i>/``: part ``i`` holds bucket ``i`` in order.
-
-    Fails when ``path`` exists (default mode).  Empty buckets have no folder.  A
-    bucket too large for one task is written as several files whose names follow
-    the order.
-    """
-    keyed = with_aligned_buckets(coordinate_records(lines), lines, n)
-    ordered = range_sorted(keyed, ["file_id", "bucket", *COORDINATE_ORDER])
-    write_text(ordered, path, partition_by=["file_id", "bucket"], mode=mode)
-
-
 def write_sorted_records(
     lines: DataFrame,
     path: str,

@@ -106,10 +106,31 @@ def sorted_table(spark: SparkSession, table_path: str) -> DataFrame:
 def overwrite_sorted_output(lines: DataFrame, path: str, n: int | None = None) -> None:
     """Coordinate-sort every valid file into ``path/file_id=<id>/``, replacing earlier output.
 
-    Each written file's folder is replaced as a whole, so none of an earlier run's
-    lines survive in it; folders of files not in ``lines`` are left alone.
+    The folder of every file in ``lines`` is replaced as a whole, so none of an earlier run's
+    lines survive in it: a file that now has only a header, or is no longer valid, has an empty folder afterwards.
+    Folders of other files are left alone.
     """
+    spark = lines.sparkSession
+    held = _files_with_output(spark, path)
     write_sorted_records(lines, path, n=n, mode="overwrite")
+    if held is None:
+        return
+    written = coordinate_records(lines).select("file_id").distinct()
+    emptied = held.join(lines.select("file_id").distinct(), "file_id", "left_semi").join(written, "file_id", "left_anti")
+    nothing = spark.createDataFrame([], "value string")
+    for row in emptied.toLocalIterator():
+        nothing.write.mode("overwrite").text(f"{path}/file_id={row.file_id}")
+
+
+def _files_with_output(spark: SparkSession, path: str) -> DataFrame | None:
+    """The files (``file_id``) whose folders below ``path`` hold any text, as a written table; None if there is no such folder."""
+    try:
+        found = spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return None
+    if "file_id" not in found.columns:
+        return None
+    return pin(found.where("length > 0").select(F.col("file_id").cast("bigint")).distinct(), "held-files")
 
 
 def read_sorted_output(spark: SparkSession, path: str) -> DataFrame:

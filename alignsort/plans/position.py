@@ -87,13 +87,6 @@ def position_keys_sort(lines: DataFrame, n_partitions: int | None = None) -> Dat
     )
 
 
-def position_sort_sampled(lines: DataFrame, n: int = buckets.SAMPLED_POSITION_PARTS) -> DataFrame:
-    """POS order over ``n`` sampled ranges: ``file_id, seq, pos, line``."""
-    return sequence_within(position_records(lines), ["file_id"], POSITION_ORDER, n).select(
-        "file_id", "seq", "pos", "line"
-    )
-
-
 def fixed_width_buckets(lines: DataFrame, n: int = buckets.FIXED_PARTS) -> DataFrame:
     """Position records with ``bucket``: ``n`` equal POS ranges, the top key clamped."""
     recs = with_max_position(lines)
@@ -118,39 +111,19 @@ def proportional_buckets(lines: DataFrame, n: int = buckets.PROPORTIONAL_PARTS)
     return recs.withColumn("bucket", buckets.proportional_bucket("pos", "max_pos", n))
 
 
-def _bucketed_sort(bucketed: DataFrame) -> DataFrame:
-    return sequence_within(bucketed, ["file_id"], POSITION_ORDER)
-
-
-def position_sort_fixed_width(lines: DataFrame, n: int = buckets.FIXED_PARTS) -> DataFrame:
-    """POS order in fixed-width parts: ``file_id, seq, bucket, pos, out_line``."""
-    return _bucketed_sort(fixed_width_buckets(lines, n)).select(
-        "file_id", "seq", "bucket", "pos", concat_key_line("pos").alias("out_line")
-    )
-
-
-def position_sort_two_tier(
-    lines: DataFrame, n: int = buckets.TWO_TIER_PARTS, d: int = buckets.TWO_TIER_SHIFT
-) -> DataFrame:
-    """POS order in two-tier parts: ``file_id, seq, bucket, pos, line``."""
-    return _bucketed_sort(two_tier_buckets(lines, n, d)).select(
-        "file_id", "seq", "bucket", "pos", "line"
-    )
-
-
-def position_sort_proportional(lines: DataFrame, n: int = buckets.PROPORTIONAL_PARTS) -> DataFrame:
-    """POS order in proportional parts: ``file_id, seq, bucket, pos, line``."""
-    return _bucketed_sort(proportional_buckets(lines, n)).select(
-        "file_id", "seq", "bucket", "pos", "line"
-    )
-
+def write_bucket_sorted(bucketed: DataFrame, path: str, keyed: bool = False) -> DataFrame:
+    """Write records in POS order as one part per bucket, and return that order.
 
-def write_bucket_parts(bucketed: DataFrame, path: str, text: str = "line", mode: str = "errorifexists") -> None:
-    """Write ``path/file_id=<id>/bucket=<i>/`` with bucket ``i``'s lines in POS order."""
-    if text != "line":
-        bucketed = bucketed.withColumn(text, concat_key_line("pos"))
-    ordered = range_sorted(bucketed, ["file_id", "bucket", *POSITION_ORDER])
-    write_text(ordered, path, text, ["file_id", "bucket"], mode)
+    Bucket ``i`` of a file is ``path/file_id=<id>/bucket=<i>/``; with ``keyed``, each line has its POS and a tab
+    in front.  Fails when ``path`` exists.  Columns: ``file_id, seq, bucket, pos, line``.
+    """
+    text = concat_key_line("pos") if keyed else "line"
+    return sequence_within(
+        bucketed.select("file_id", "bucket", *POSITION_ORDER),
+        ["file_id"],
+        ["bucket", *POSITION_ORDER],
+        write=lambda rows: write_text(rows, path, text, ["file_id", "bucket"]),
+    ).select("file_id", "seq", "bucket", "pos", "line")
 
 
 def write_position_sorted(lines: DataFrame, path: str, n: int | None = None) -> int:
@@ -160,20 +133,6 @@ def write_position_sorted(lines: DataFrame, path: str, n: int | None = None) ->
     return lines.sparkSession.read.option("lineSep", "\n").text(path).count()
 
 
-def position_keys_counts(lines: DataFrame, n_partitions: int | None = None) -> tuple[int, int]:
-    """Record count of the key-only sort's input and of its sorted output."""
-    keys = position_keys_only(lines)
-    before = keys.count()
-    after = (
-        range_sorted(keys, ["file_id", "pos", "line_no"], n_partitions)
-        .groupBy(F.spark_partition_id())
-        .count()
-        .agg(F.sum("count"))
-        .first()[0]
-    )
-    return before, int(after or 0)
-
-
 def read_position_parts(
     spark: SparkSession,
     path: str,

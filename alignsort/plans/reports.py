@@ -2,8 +2,8 @@
 
 All are aggregations over keyed records.  Where a report ranks or orders within
 a file, the work is split first so no file is handled by one task: top keys are
-pre-ranked per task before the per-file ranking, and "already sorted" compares
-each record with its predecessor through an equi-join on the record's place.
+pre-ranked per task before the per-file ranking, and "already sorted" summarises
+ranges of lines and compares the summaries.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from alignsort.functions import sam
 from alignsort.operators import buckets
 from alignsort.operators.dictionary import contig_lookup
 from alignsort.operators.lines import claimed_order
-from alignsort.operators.ordering import pin, range_sorted, sequence_within
+from alignsort.operators.ordering import default_partitions, pin, range_sorted
 from alignsort.operators.validation import valid_files
 from alignsort.plans.coordinate import COORDINATE_ORDER, coordinate_records, with_aligned_buckets
 from alignsort.plans.position import (
@@ -123,39 +123,36 @@ def out_of_range_positions(lines: DataFrame) -> DataFrame:
 def already_sorted_files(lines: DataFrame) -> DataFrame:
     """Per valid file with records: whether records in line order never decrease in coordinate order.
 
-    Columns: ``file_id, claims_coordinate, is_sorted, n_records``.  Each record is
-    numbered by line order (range-partitioned, so a large file spreads over many
-    tasks) and joined to its successor on ``(file_id, place)``; a file is sorted
-    when no pair steps down in ``(sort_key, ordinal)``.
+    Columns: ``file_id, claims_coordinate, is_sorted, n_records``.  The records' keys are cut into
+    ranges by line number.  Each range reports its first and last key and how often a key steps down inside it; a
+    file is sorted when no range does and none starts below the end of the one before.
     """
-    keyed = coordinate_records(lines).select("file_id", "line_no", "sort_key", "ordinal")
-    placed = sequence_within(keyed, ["file_id"], ["line_no"], out_col="_place").select(
-        "file_id", "_place", "sort_key", "ordinal"
+    key = F.struct("sort_key", "ordinal")
+    keyed = coordinate_records(lines).select("file_id", "line_no", key.alias("key"))
+    ranged = pin(
+        keyed.repartitionByRange(default_partitions(keyed), "file_id", "line_no").withColumn("part", F.spark_partition_id()),
+        "line-ranges",
     )
-    nxt = placed.select(
-        "file_id",
-        (F.col("_place") - 1).alias("_place"),
-        F.col("sort_key").alias("_next_key"),
-        F.col("ordinal").alias("_next_ordinal"),
+    before = F.lag("key").over(Window.partitionBy("part", "file_id").orderBy("line_no"))
+    parts = ranged.withColumn("down", F.coalesce(F.col("key") < before, F.lit(False))).groupBy("file_id", "part").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("down").alias("n_down"),
+        F.min_by("key", "line_no").alias("first"),
+        F.max_by("key", "line_no").alias("last"),
     )
-    steps = placed.join(nxt, ["file_id", "_place"]).select(
-        "file_id",
-        (
-            (F.col("_next_key") < F.col("sort_key"))
-            | ((F.col("_next_key") == F.col("sort_key")) & (F.col("_next_ordinal") < F.col("ordinal")))
-        ).alias("_down"),
+    end_before = F.lag("last").over(Window.partitionBy("file_id").orderBy("part"))
+    joined = parts.withColumn("step", F.coalesce(F.col("first") < end_before, F.lit(False)).cast("int"))
+    totals = joined.groupBy("file_id").agg(
+        F.sum("n").alias("n_records"), (F.sum("n_down") + F.sum("step")).alias("_n_down")
     )
-    downs = steps.groupBy("file_id").agg(F.count_if("_down").alias("_n_down"))
-    totals = placed.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records"))
     return (
-        totals.join(downs, "file_id", "left")
-        .join(claimed_order(lines), "file_id", "left")
+        totals.join(claimed_order(lines), "file_id", "left")
         .select(
             "file_id",
             F.coalesce(F.col("claimed_order") == "coordinate", F.lit(False)).alias(
                 "claims_coordinate"
             ),
-            (F.coalesce("_n_down", F.lit(0)) == 0).alias("is_sorted"),
+            (F.col("_n_down") == 0).alias("is_sorted"),
             "n_records",
         )
     )

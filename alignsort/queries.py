@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from alignsort.operators import buckets, dictionary, lines as line_ops, typed, validation
 from alignsort.operators.ordering import pin
-from alignsort.plans import coordinate, deliveries, position, reports, requests
+from alignsort.plans import coordinate, coverage, deliveries, duplicates, position, reports, requests
 from alignsort.session import new_work_dir
 from alignsort.sources import tables
-from alignsort.sources.text import number_parts, read_parts
+from alignsort.sources.text import concat_key_line, number_parts, read_parts
 from alignsort.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
@@ -320,6 +320,16 @@ def aligned_part_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.aligned_part_ranges(_shared_lines(spark, tables_dir))
 
 
+def contig_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each contig the reads of a valid file cover, and how deeply."""
+    return coverage.contig_coverage(_shared_lines(spark, tables_dir))
+
+
+def mark_duplicate_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which records repeat another read's fragment; also written as sorted text with their FLAGs set."""
+    return duplicates.write_marked_records(_shared_lines(spark, tables_dir), new_work_dir(spark, "marked"))
+
+
 # Sorts ------------------------------------------------------------------------
 
 
@@ -329,15 +339,14 @@ def coordinate_sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aligned-layout coordinate sort: writes a folder per file and part; returns the order.
+    """Aligned-layout coordinate sort: writes a folder per file and part; returns the order written.
 
-    The returned order is computed from the same records rather than read back:
+    The order comes from the sorted rows that were written, not from the files:
     listing one folder per non-empty part of every file costs more than the sort.
     """
     lines = _shared_lines(spark, tables_dir)
     _report_rejected(lines)
-    coordinate.write_aligned_parts(lines, new_work_dir(spark, "aligned"))
-    return coordinate.coordinate_sort_aligned(lines)
+    return coordinate.coordinate_sort_aligned(lines, new_work_dir(spark, "aligned"))
 
 
 def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,9 +392,8 @@ def position_sort_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def position_keys_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-only POS sort with a constant payload; logs the key count before and after sorting."""
     lines = _shared_lines(spark, tables_dir)
-    before, after = position.position_keys_counts(lines)
-    log.info("position_keys_sort: %d keys before sorting, %d after", before, after)
-    return position.position_keys_sort(lines)
+    log.info("position_keys_sort: %d keys before sorting", position.position_keys_only(lines).count())
+    return _report_count("position_keys_sort", position.position_keys_sort(lines))
 
 
 def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,29 +406,23 @@ def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position.read_position_parts(spark, out).select("file_id", "seq", "pos", "line")
 
 
-def _write_bucket_parts(spark: SparkSession, bucketed: DataFrame, name: str, text: str) -> None:
-    position.write_bucket_parts(bucketed, new_work_dir(spark, name), text)
-
-
 def position_sort_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as ten fixed-width parts of key, tab and line; returns the order."""
-    lines = _shared_lines(spark, tables_dir)
-    _write_bucket_parts(spark, position.fixed_width_buckets(lines), "fixed-width", "out_line")
-    return position.position_sort_fixed_width(lines)
+    bucketed = position.fixed_width_buckets(_shared_lines(spark, tables_dir))
+    ordered = position.write_bucket_sorted(bucketed, new_work_dir(spark, "fixed-width"), keyed=True)
+    return ordered.select("file_id", "seq", "bucket", "pos", concat_key_line("pos").alias("out_line"))
 
 
 def position_sort_two_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written in the two-tier layout; returns the order."""
-    lines = _shared_lines(spark, tables_dir)
-    _write_bucket_parts(spark, position.two_tier_buckets(lines), "two-tier", "line")
-    return position.position_sort_two_tier(lines)
+    bucketed = position.two_tier_buckets(_shared_lines(spark, tables_dir))
+    return position.write_bucket_sorted(bucketed, new_work_dir(spark, "two-tier"))
 
 
 def position_sort_proportional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as 2,700 proportional parts; returns the order."""
-    lines = _shared_lines(spark, tables_dir)
-    _write_bucket_parts(spark, position.proportional_buckets(lines), "proportional", "line")
-    return position.position_sort_proportional(lines)
+    bucketed = position.proportional_buckets(_shared_lines(spark, tables_dir))
+    return position.write_bucket_sorted(bucketed, new_work_dir(spark, "proportional"))
 
 
 def strip_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,8 +470,7 @@ def run_sort_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         _requests(spark, tables_dir), _deliveries(spark, tables_dir), lines
     )
     root = new_work_dir(spark, "requests")
-    requests.run_sort_requests(checked, lines, f"{root}/parts", f"{root}/status")
-    return requests.sorted_requests(checked, lines)
+    return requests.run_sort_requests(checked, lines, f"{root}/output", f"{root}/status")
 
 
 def merge_sample_files_by_coordinate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,9 +122,8 @@ def test_header_then_records(lines):
 
 def test_aligned_parts_hold_their_bucket_in_order(spark, lines, work_dir):
     out = os.path.join(work_dir, "aligned")
-    coordinate.write_aligned_parts(lines, out, n=7)
+    returned = coordinate.coordinate_sort_aligned(lines, out, n=7).collect()
     back = read_parts(spark, out, "file_id bigint, bucket int").collect()
-    returned = coordinate.coordinate_sort_aligned(lines, n=7).collect()
     for fid in (1, 4):
         written = sorted(
             (r for r in back if r["file_id"] == fid), key=lambda r: (r["bucket"], r["part_file"], r["line_no"])
@@ -137,13 +136,12 @@ def test_position_bucket_parts_hold_their_bucket_in_order(spark, lines, work_dir
     from alignsort.plans import position
 
     out = os.path.join(work_dir, "fixed")
-    position.write_bucket_parts(position.fixed_width_buckets(lines, 3), out, "out_line")
+    returned = position.write_bucket_sorted(position.fixed_width_buckets(lines, 3), out, keyed=True).collect()
     back = read_parts(spark, out, "file_id bigint, bucket int").collect()
-    returned = position.position_sort_fixed_width(lines, 3).collect()
     assert {r["file_id"] for r in back} == {r["file_id"] for r in returned}
     for fid in {r["file_id"] for r in returned}:
         written = sorted(
             (r for r in back if r["file_id"] == fid), key=lambda r: (r["bucket"], r["part_file"], r["line_no"])
         )
         mine = sorted((r for r in returned if r["file_id"] == fid), key=lambda r: r["seq"])
-        assert [(r["bucket"], r["line"]) for r in written] == [(r["bucket"], r["out_line"]) for r in mine]
+        assert [(r["bucket"], r["line"]) for r in written] == [(r["bucket"], f"{r['pos']}\t{r['line']}") for r in mine]

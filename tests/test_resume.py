@@ -23,22 +23,31 @@ def test_sort_requests_resume_without_redoing(spark, data_dir, work_dir):
         tables.deliveries_once(tables.read_sam_files(spark, f"{src}/sam_files.parquet")),
         lines,
     )
-    out, status = os.path.join(work_dir, "parts"), os.path.join(work_dir, "status")
+    out, status = os.path.join(work_dir, "output"), os.path.join(work_dir, "status")
+
+    def run(submitted) -> int:
+        """How many requests a run finished."""
+        before = spark.read.parquet(status).where("status = 'done'").count() if os.path.exists(status) else 0
+        requests.run_sort_requests(submitted, lines, out, status)
+        return spark.read.parquet(status).where("status = 'done'").count() - before
+
     n_ok = checked.where("status = 'ok'").count()
     assert n_ok > 0
     # A first run that stops after some requests: only part of them is submitted.
     first = checked.where("status = 'ok'").orderBy("request_id").limit(max(1, n_ok // 2))
-    ran_first = requests.run_sort_requests(first, lines, out, status)
-    written_first = sorted(glob.glob(f"{out}/request_id=*/part=*/*.txt"))
+    ran_first = run(first)
+    parts = f"{out}/**/request_id=*/part=*/*.txt"
+    written_first = {p: os.path.getmtime(p) for p in glob.glob(parts, recursive=True)}
     assert ran_first == first.count()
-    assert requests.run_sort_requests(checked, lines, out, status) == n_ok - ran_first
-    assert requests.run_sort_requests(checked, lines, out, status) == 0
+    assert run(checked) == n_ok - ran_first
+    assert run(checked) == 0
     recorded = spark.read.parquet(status)
     assert recorded.count() == checked.count() == recorded.select("request_id").distinct().count()
     done = recorded.where("status = 'done'")
     assert done.count() == n_ok == done.select("request_id").distinct().count()
     # Parts of requests finished before the stop are left as they were.
-    assert set(written_first) <= set(glob.glob(f"{out}/request_id=*/part=*/*.txt"))
+    assert written_first
+    assert all(os.path.getmtime(p) == t for p, t in written_first.items())
 
 
 def test_landed_files_are_sorted_exactly_once(spark, data_dir, work_dir):
