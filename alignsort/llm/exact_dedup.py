@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alignsort.llm.text import text_of
+from alignsort.llm.text import kept_rows, row_key, text_of
 from alignsort.operators.ordering import pin
 
 KEYS_PER_BUCKET = 20_000
@@ -197,6 +197,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` does not keep, columns unchanged."""
-    dropped = exact_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each text, the one that :func:`exact_duplicates` keeps; columns unchanged."""
+    return kept_rows(docs, exact_duplicates(docs).select(row_key("doc_id", F.col("text_sha256")).alias("row"), "kept"))

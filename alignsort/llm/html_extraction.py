@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -54,6 +54,23 @@ _NAME_COSTS = (
     ),
     (re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body)(?:$|[\s_-])", re.I), -3.0),
 )
+# Names that tell the state or layout of a page, as in ``has-sidebar`` or ``comments-open``, and not what the text inside is.
+_STATE = re.compile(
+    r"(?:^|\s)(?:has|is|with|no|without|js)[\s_-]\S*|\S*[_-](?:open|opened|closed|enabled|disabled|active|inactive|visible|hidden)(?=\s|$)", re.I
+)
+# The open elements that a start tag ends without an end tag, and the elements outside which it ends none.
+_ROW = ("tr", "td", "th")
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "option": (("option",), ("select", "datalist")),
+    "tr": (_ROW, ("table",)),
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tbody": ((*_ROW, "thead", "tbody"), ("table",)),
+    "tfoot": ((*_ROW, "thead", "tbody"), ("table",)),
+}
 _NEIGHBOUR = 0.4
 _SAME_PARENT = 0.8
 _CONTAINMENT = 0.3
@@ -76,10 +93,14 @@ class Page:
 
 
 def _element_cost(tag: str, attributes: str) -> float:
+    """What the element says about its text; each kind of name counts once.  Names on the whole page say nothing."""
     cost = _TAG_COSTS.get(tag, 0.0)
+    if tag in ("html", "body"):
+        return cost
     for match in _NAMES.finditer(attributes):
-        names = next(x for x in (*match.groups(), "") if x is not None)
-        cost += next((c for pattern, c in _NAME_COSTS if pattern.search(names)), 0.0)
+        names = _STATE.sub(" ", next(x for x in (*match.groups(), "") if x is not None)).split()
+        found = {next((c for pattern, c in _NAME_COSTS if pattern.search(name)), 0.0) for name in names}
+        cost += max(found, default=0.0) or min(found, default=0.0)
     return cost
 
 
@@ -87,10 +108,12 @@ def parse(source: str) -> Page:
     """The text blocks of a page, tolerant of unclosed and stray tags.
 
     A closing tag ends its element and all unclosed ones inside it; one that closes
-    nothing is ignored.  Scripts, styles and form choices have no text.
+    nothing is ignored.  A paragraph, list item or table cell also ends where the next begins.
+    Scripts, styles and form choices have no text.
     """
     page, text, links = Page(), [], 0
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    n_open: Counter[str] = Counter()
     skipped, in_link, at = 0, False, 0
 
     def close_block() -> None:
@@ -101,6 +124,26 @@ def parse(source: str) -> Page:
         text.clear()
         links = 0
 
+    def leave() -> str:
+        nonlocal skipped
+        left = stack.pop()[0]
+        n_open[left] -= 1
+        skipped -= left in _SKIPPED
+        return left
+
+    def end_before(name: str) -> None:
+        """End the elements that the start tag ``name`` ends."""
+        if stack[-1][0] == "p":
+            leave()
+        ended, outside = _ENDS.get(name, ((), ()))
+        if any(n_open[x] for x in ended):
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] in outside:
+                    break
+                if stack[depth][0] in ended:
+                    while len(stack) > depth:
+                        leave()
+
     while match := _TOKEN.match(source, at):
         token, at = match[0], match.end()
         tag = _TAG.match(token)
@@ -117,13 +160,12 @@ def parse(source: str) -> Page:
         if not skipped:
             close_block()
         if closing:
-            if any(x[0] == name for x in stack[1:]):
-                while True:
-                    left = stack.pop()[0]
-                    skipped -= left in _SKIPPED
-                    if left == name:
-                        break
+            if n_open[name]:
+                while leave() != name:
+                    pass
         elif name not in _VOID and not token.endswith("/>"):
+            end_before(name)
+            n_open[name] += 1
             page.parents.append(stack[-1][1])
             stack.append((name, len(page.parents) - 1, stack[-1][2] + _element_cost(name, token)))
             skipped += name in _SKIPPED

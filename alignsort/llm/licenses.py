@@ -204,12 +204,20 @@ def _inner_breaks() -> str:
 _CUT = rf"{_AFTER_MARK}|(?=\n)(?!{_inner_breaks()})\n\s*(?=\p{{Lu}}|\n)"
 
 
+_COMMENT_MARK = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+)(?=\s|$)[ \t]*"
+
+
 def _normal(sentence: Column) -> Column:
     """Lower-case words of letters and digits, one space apart."""
     words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
     return F.regexp_replace(words, _WHOSE_NAME, "")
 
 
+def without_comment_marks(text: Column) -> Column:
+    """``text`` without what marks its lines as comments in source code, so that a bare mark leaves an empty line."""
+    return F.regexp_replace(text, _COMMENT_MARK, "")
+
+
 def sentences_of(text: Column) -> Column:
     """The sentences of a text: cut after closing marks and at empty lines or full lines.
 
@@ -234,7 +242,7 @@ def license_matches(docs: DataFrame) -> DataFrame:
     numbers = {piece: n for n, piece in enumerate(sorted(set(chain.from_iterable(pieces.values()))))}
     known = F.create_map(*map(F.lit, chain.from_iterable(numbers.items())))
     named = F.transform(
-        sentences_of(text_of("text")), lambda s, k: F.struct(F.try_element_at(known, _normal(s)).alias("id"), k.alias("at"))
+        sentences_of(without_comment_marks(text_of("text"))), lambda s, k: F.struct(F.try_element_at(known, _normal(s)).alias("id"), k.alias("at"))
     )
     hinted = docs.filter(F.col("text").rlike(HINT))
     found = hinted.select("doc_id", F.filter(named, lambda x: x["id"].isNotNull()).alias("found"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alignsort.llm.components import connected_components
-from alignsort.llm.text import utf8_rows
+from alignsort.llm.text import kept_rows, row_key, utf8_rows
 from alignsort.operators.ordering import pin
 
 BANDS = 32
@@ -313,6 +313,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows that :func:`near_duplicates` does not keep, columns unchanged."""
-    dropped = near_duplicates(docs, width, percent).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near-duplicates, columns unchanged."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return kept_rows(docs, near_duplicates(keyed, width, percent).select(F.col("doc_id").alias("row"), "kept"))

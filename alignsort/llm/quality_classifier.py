@@ -93,7 +93,7 @@ def word_features(word: bytes) -> tuple[int, int]:
     shape = word
     for pattern, mark in _SHAPES:
         shape = pattern.sub(mark, shape)
-    return tuple(xxhash.xxh32_intdigest(x) >> (32 - HASH_BITS) for x in (word, b"~" + shape[:12]))
+    return tuple(xxhash.xxh32_intdigest(x) >> (32 - HASH_BITS) for x in (word, b"~" + shape))
 
 
 class _Features(dict):
@@ -150,11 +150,25 @@ def quality_scores(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     counts = {bytes(r["votes"]): r["n"] for r in voted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()}
     belief = posteriors(counts)
 
-    chosen = voted.filter("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("votes", "body").toArrow()
-    known = _Features()
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Features()
+        for batch in batches:
+            bodies = [x.as_py() for x in batch.column("body")]
+            places, values = zip(*(document_features(x, known) for x in bodies), strict=True) if bodies else ((), ())
+            columns = [[votes(x) for x in bodies], [x.tobytes() for x in places], [x.tobytes() for x in values]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(x, pa.binary()) for x in columns)], ["doc_id", "votes", "places", "values"]
+            )
+
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = voted.filter("doc_id IS NOT NULL").orderBy(*order).limit(SAMPLE).select("doc_id").distinct()
+    sampled = rows.join(F.broadcast(chosen), "doc_id").mapInArrow(features, "doc_id bigint, votes binary, places binary, values binary")
+    sample = pin(sampled, "sample").orderBy(*order, "places").limit(SAMPLE).orderBy("doc_id").toArrow()
     weights = fit_scorer(
-        [document_features(x.as_py(), known) for x in sample.column("body")],
+        [
+            (np.frombuffer(places.as_buffer(), np.int64), np.frombuffer(values.as_buffer(), np.float64))
+            for places, values in zip(sample.column("places"), sample.column("values"), strict=True)
+        ],
         np.array([belief[x.as_py()] for x in sample.column("votes")]),
     )
 

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alignsort.llm.text import utf8_rows
+from alignsort.llm.text import row_key, utf8_rows
+from alignsort.operators.ordering import pin
 
 #: Most labelled documents of each class that the model is fitted on.
 SAMPLE_PER_CLASS = 3_000
@@ -134,7 +135,9 @@ def _sample_terms(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray],
         chosen = part if chosen is None else chosen.union(part)
     rows = utf8_rows(docs).join(F.broadcast(chosen), "doc_id")
     found = rows.select("doc_id", "toxic", "body").mapInArrow(run, "doc_id bigint, toxic int, terms binary")
-    table = found.orderBy("doc_id").toArrow()
+    found = pin(found, "sample")  # an id may have many rows, so the limit holds for rows once more
+    parts = [found.filter(F.col("toxic") == k).orderBy(order, "doc_id", "terms").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
+    table = parts[0].union(parts[1]).orderBy("doc_id").toArrow()
     terms = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("terms")]
     return terms, np.array(table.column("toxic").to_pylist(), np.int64)
 
@@ -193,6 +196,8 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted toxic, columns unchanged."""
-    toxic = scores(docs, train(docs, labels.filter(~held_out()))).filter("predicted = 1")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the rows predicted toxic, columns unchanged.  Each row is judged by its own text."""
+    model = train(docs, labels.filter(~held_out()))
+    toxic = scores(docs.select(row_key().alias("doc_id"), "text"), model).filter("predicted = 1")
+    rows = docs.withColumn("_row", row_key())
+    return rows.join(toxic.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
