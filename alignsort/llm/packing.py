@@ -31,7 +31,7 @@ from alignsort.operators.ordering import pin
 CAPACITY = 4096
 END_ID = 1
 PIECES_PER_BUCKET = 100_000
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
