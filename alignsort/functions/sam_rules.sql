@@ -115,4 +115,15 @@ tiered AS (
 scaled AS (
   SELECT p.*, CAST((CAST(p.pos AS HUGEINT) * 2700) // (m.max_pos + 1) AS INTEGER) AS bucket
   FROM prec p JOIN pmax m USING (file_id)
+),
+sequenced AS (
+  SELECT DISTINCT file_id, f[1] AS qname,
+         CAST(CASE flag & 192 WHEN 64 THEN 1 WHEN 128 THEN 2 ELSE 0 END AS INTEGER) AS read_no,
+         CASE WHEN (flag & 16) = 0 THEN f[10]
+              ELSE translate(reverse(f[10]), 'ACGTRYKMBVDHacgtrykmbvdh', 'TGCAYRMKVBHDtgcayrmkvbhd') END AS bases,
+         CASE WHEN (flag & 16) = 0 THEN f[11] ELSE reverse(f[11]) END AS quals
+  FROM (SELECT *, TRY_CAST(f[2] AS INTEGER) AS flag
+        FROM (SELECT file_id, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM lines WHERE NOT starts_with(line, '@'))
+        WHERE len(f) >= 11 AND regexp_full_match(f[2], '[0-9]{1,5}') AND f[10] <> '*')
+  WHERE (flag & 2304) = 0
 )

@@ -165,13 +165,16 @@ def read_coordinate_parts(
     )
 
 
-def with_header(lines: DataFrame) -> DataFrame:
+def with_header(lines: DataFrame, records: DataFrame | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Header lines of valid files followed by their records in coordinate order.
 
-    Columns: ``file_id, is_header, line`` plus the ordering columns ``_section,
-    _k1, _k2, _k3``.
+    ``records`` may be a part of the valid files' records (all by default).  Columns: ``file_id,
+    is_header, line`` plus the ordering columns ``_section, _k1, _k2, _k3`` and the records' columns
+    ``also``, null for header lines.
     """
-    records = coordinate_records(lines).select(
+    records = coordinate_records(lines) if records is None else records
+    records = records.select(
+        *also,
         "file_id",
         F.lit(False).alias("is_header"),
         "line",
@@ -194,7 +197,7 @@ def with_header(lines: DataFrame) -> DataFrame:
             F.col("line_no").alias("_k3"),
         )
     )
-    return header.unionByName(records)
+    return header.unionByName(records, allowMissingColumns=True)
 
 
 _HEADER_ORDER = ["_section", "_k1", "_k2", "line", "_k3"]

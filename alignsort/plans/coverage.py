@@ -7,7 +7,7 @@ and a contig's changes are summed in ranges over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alignsort.functions import sam
@@ -22,15 +22,15 @@ _LEFT_OUT = UNMAPPED | SECONDARY | FAILED_CHECKS | DUPLICATE
 _CONTIG = ["file_id", "rname"]
 
 
-def covering_records(lines: DataFrame) -> DataFrame:
-    """Placed records that count towards depth: ``file_id, line_no, rname, pos, contig_len, cigar``.
+def covering_records(lines: DataFrame, *also: Column) -> DataFrame:
+    """Placed records that count towards depth: ``file_id, line_no, rname, pos, contig_len, cigar`` and columns ``also``.
 
     Unmapped, secondary, failed and duplicate reads do not count, nor do those without a readable FLAG or CIGAR.
     """
     return (
         coordinate_records(lines)
         .where((F.col("rname") != sam.UNPLACED) & (sam.flag().bitwiseAND(F.lit(_LEFT_OUT)) == 0))
-        .select("file_id", "line_no", "rname", "pos", "contig_len", sam.cigar().alias("cigar"))
+        .select("file_id", "line_no", "rname", "pos", "contig_len", sam.cigar().alias("cigar"), *also)
         .where(F.col("cigar").isNotNull())
     )
 

@@ -10,10 +10,11 @@ job commits, and a failed job leaves the previous version in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from alignsort.functions import sam
 from alignsort.operators.dictionary import dictionary_fingerprint
 from alignsort.operators.ordering import pin, sequence_within
 from alignsort.operators.validation import file_status
@@ -33,6 +34,30 @@ def latest_delivery_per_path(deliveries: DataFrame) -> DataFrame:
     ).select("path", "_last.file_id", "_last.landed_at", "n_deliveries")
 
 
+def compare_redeliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Records that a delivery of a path adds or loses against the delivery before it.
+
+    ``deliveries`` and ``lines`` hold each delivery and line once.  Columns: ``path, file_id, previous_file_id, line,
+    n_before, n_after``, one row per delivery and distinct record whose number of occurrences changed.  Header lines
+    and the order of records do not matter, nor does it whether the files are valid.
+    """
+    earlier = F.lag("file_id").over(Window.partitionBy("path").orderBy("landed_at", "file_id"))
+    compared = deliveries.select("path", "file_id", earlier.alias("previous_file_id")).where("previous_file_id IS NOT NULL")
+    compared = pin(compared, "compared-deliveries")
+    pair = F.struct(*compared.columns).alias("pair")
+    # A delivery in the middle takes part twice: against the one before it and the one after it.
+    parts = compared.select(F.col("previous_file_id").alias("file_id"), pair, F.lit(False).alias("is_later")).unionByName(
+        compared.select("file_id", pair, F.lit(True).alias("is_later"))
+    )
+    counts = (
+        lines.where(sam.is_record())
+        .join(parts, "file_id")
+        .groupBy("pair", "line")
+        .agg(F.count_if(~F.col("is_later")).alias("n_before"), F.count_if("is_later").alias("n_after"))
+    )
+    return counts.where("n_before <> n_after").select("pair.*", "line", "n_before", "n_after")
+
+
 def sorted_by_file(lines: DataFrame) -> DataFrame:
     """Valid files' records in coordinate order: ``file_id, seq, sort_key, line``."""
     ordered = sequence_within(coordinate_records(lines), ["file_id"], COORDINATE_ORDER)

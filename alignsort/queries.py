@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from alignsort.operators import buckets, dictionary, lines as line_ops, typed, validation
 from alignsort.operators.ordering import pin
-from alignsort.plans import coordinate, coverage, deliveries, duplicates, position, reports, requests
+from alignsort.plans import coordinate, coverage, deliveries, duplicates, position, reads, reports, requests, variants
 from alignsort.session import new_work_dir
 from alignsort.sources import tables
 from alignsort.sources.text import concat_key_line, number_parts, read_parts
@@ -32,6 +32,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.lines_once(tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet"))
 
 
+def _all_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the delivered files and of the merged file, loader copies included."""
+    return tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet", f"{tables_dir}/merged_sam_lines.parquet")
+
+
 def _header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.header_lines_once(tables.read_sam_lines(spark, f"{tables_dir}/sam_lines.parquet"))
 
@@ -330,6 +335,26 @@ def mark_duplicate_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.write_marked_records(_shared_lines(spark, tables_dir), new_work_dir(spark, "marked"))
 
 
+def find_variant_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions where the reads of a valid file disagree on the base, merged file included."""
+    return variants.find_variant_sites(pin(tables.lines_once(_all_raw_lines(spark, tables_dir)), "lines"))
+
+
+# Reads ------------------------------------------------------------------------
+
+
+def revert_to_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file's reads as they were sequenced; also written as FASTQ text, pairs apart from the rest."""
+    found = pin(reads.revert_to_reads(_all_raw_lines(spark, tables_dir)), "reverted-reads")
+    reads.write_fastq(found, new_work_dir(spark, "fastq"))
+    return found
+
+
+def cycle_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base quality and composition of every file's reads by sequencing cycle."""
+    return reads.cycle_quality_profile(reads.sequenced_reads(_all_raw_lines(spark, tables_dir)))
+
+
 # Sorts ------------------------------------------------------------------------
 
 
@@ -447,6 +472,11 @@ def latest_delivery_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.latest_delivery_per_path(_deliveries(spark, tables_dir))
 
 
+def compare_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that each delivery of a path adds or loses against the one before it."""
+    return deliveries.compare_redeliveries(_deliveries(spark, tables_dir), _lines(spark, tables_dir))
+
+
 def upsert_sorted_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-path sorted table after merging all deliveries."""
     lines = _shared_lines(spark, tables_dir)

@@ -23,9 +23,9 @@ SORT_REQUESTS_SCHEMA = (
 )
 
 
-def read_sam_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per landed text line: ``file_id, line_no, line``, loader copies included."""
-    return spark.read.schema(SAM_LINES_SCHEMA).parquet(path)
+def read_sam_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per landed text line of all tables at ``paths``: ``file_id, line_no, line``, loader copies included."""
+    return spark.read.schema(SAM_LINES_SCHEMA).parquet(*paths)
 
 
 def read_sam_files(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,17 @@ def available() -> list[str]:
 
 def expected_sql(name: str) -> str:
     """The full DuckDB statement for job ``name``: shared rules, then the job's query."""
-    body = _index()[name].read_text().strip()
+    return with_rules(_index()[name].read_text())
+
+
+def with_rules(query: str) -> str:
+    """A DuckDB query that goes on from the shared rules, as one statement.
+
+    The rules cover the merged file too where the query mentions ``merged_sam_lines``.
+    """
+    body = query.strip()
     rules = _RULES.read_text().strip()
+    if "merged_sam_lines" in body:
+        both = "(SELECT * FROM sam_lines UNION ALL SELECT * FROM merged_sam_lines)"
+        rules = rules.replace("line FROM sam_lines\n", f"line FROM {both}\n")
     return f"WITH {rules}\n{body}"

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("sam_lines", "sam_files", "sort_requests")
+TABLES = ("sam_lines", "merged_sam_lines", "sam_files", "sort_requests")
 
 
 def _norm(v):
