@@ -2,7 +2,8 @@
 
 Pages whose payload digest equals an earlier page's become ``revisit`` records, which
 carry headers only and name the original ``response`` record.  Only headers (id, digest,
-length) are shuffled to find the originals.  Spark's text writer produces the archives:
+length) are shuffled by digest to find the originals.  The revisits found are written as a table and
+joined to the pages by id, so a page that a third of the crawl repeats gathers no payloads.  Spark's text writer produces the archives:
 each row is one record, and the row separator is the blank line that ends a WARC record.
 So archives go to any storage that Spark can write, and a lost task is simply redone.
 
@@ -12,16 +13,20 @@ The format is that of the WARC 1.1 specification.  Digests are SHA-1 in base32.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignsort.llm.text import text_of
+from alignsort.operators.ordering import pin
 
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 2_000
+READ_BYTES = 16 << 20  # payload bytes that a reader hands on at a time
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_SCHEMA = (
@@ -51,17 +56,16 @@ def record_types(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     known = pages.select(
         "page_id", "url", "html", sha1_base32(payload).alias("payload_digest"), F.octet_length(payload).cast("bigint").alias("payload_bytes")
     )
-    headers = known.filter(F.col("payload_bytes") >= least_bytes)
+    key = ["page_id", "payload_digest"]
+    headers = known.filter(F.col("payload_bytes") >= least_bytes).select(*key)
     originals = (
         headers.groupBy("payload_digest")
         .agg(F.min("page_id").alias("original_id"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
         .drop("copies")
     )
-    original = F.when(
-        (F.col("payload_bytes") >= least_bytes) & (F.col("page_id") != F.col("original_id")), F.col("original_id")
-    )
-    return known.join(originals, "payload_digest", "left").withColumn("original_id", original)
+    revisits = headers.join(originals, "payload_digest").filter("page_id <> original_id").select(*key, "original_id").distinct()
+    return known.join(pin(revisits, "revisits"), key, "left")
 
 
 def _record_id(page_id: Column) -> Column:
@@ -104,68 +108,71 @@ def warc_records(typed: DataFrame, date: Column) -> DataFrame:
     )
 
 
-def write_warc(pages: DataFrame, path: str, date: Column | None = None, least_bytes: int = 0) -> None:
+def write_warc(
+    pages: DataFrame, path: str, date: Column | None = None, least_bytes: int = 0, records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Write ``pages(page_id, url, html)`` as WARC files in the new folder ``path``.
 
     A null ``html`` is an empty payload, and a null ``url`` leaves its header line out.  Rows
     that repeat a ``page_id`` become records with the same id.  ``date`` is every record's
-    WARC-Date, by default the current time.  A file holds at most
-    ``RECORDS_PER_FILE`` records, so that a reader can take it whole.  Each file is one gzip
+    WARC-Date, by default the current time.  A file holds at most ``records_per_file`` records;
+    take fewer where pages are very large, as a packed file must stay below 2 GB to be read.  Each file is one gzip
     stream; tools that expect a stream per record need it unpacked first.
     """
     date = F.current_timestamp() if date is None else date
     records = warc_records(record_types(pages, least_bytes), date)
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(
+    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(
         path, compression="gzip"
     )
 
 
-def parse_archive(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Header fields and block of each record, packed or not; blocks are cut by Content-Length."""
-    data = bytes(content)
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at, content = 0, memoryview(data)
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        fields = dict(line.split(": ", 1) for line in lines)
-        start = end + 4
-        at = start + int(fields["Content-Length"])
-        yield fields, content[start:at]
-        at += len(RECORD_END)
+def parse_archive(packed: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record, packed or not, one at a time; blocks are cut by Content-Length."""
+    is_gzip = packed.read(2) == b"\x1f\x8b"
+    packed.seek(0)
+    archive = io.BufferedReader(gzip.GzipFile(fileobj=packed) if is_gzip else packed)
+    while archive.readline():  # the version line
+        lines = iter(archive.readline, b"\r\n")
+        fields = dict(line.decode().removesuffix("\r\n").split(": ", 1) for line in lines)
+        yield fields, archive.read(int(fields["Content-Length"]))
+        archive.read(len(RECORD_END))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files in ``path``, with the columns of ``RECORD_SCHEMA``.
 
-    ``payload`` is null for revisits.  One task reads a whole file at a time.
+    ``payload`` is null for revisits.  One task reads a file, which it unpacks record by record.
     """
+    names = ("WARC-Record-ID", "WARC-Type", "X-Page-ID", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Refers-To")
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        record, kind, page, url, digest, refers, payload = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(record, pa.string()),
+                pa.array(kind, pa.string()),
+                pa.array([p and int(p) for p in page], pa.int64()),
+                pa.array(url, pa.string()),
+                pa.array([d.removeprefix("sha1:") for d in digest], pa.string()),
+                pa.array(refers, pa.string()),
+                pa.array(payload, pa.binary()),
+            ],
+            ["record_id", "record_type", "page_id", "url", "payload_digest", "refers_to_record", "payload"],
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("WARC-Record-ID", "WARC-Type", "X-Page-ID", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Refers-To")
         for batch in batches:
             for content in batch.column("content"):
-                columns: list[list] = [[] for _ in range(7)]
-                for fields, block in parse_archive(memoryview(content.as_buffer())):
-                    for column, name in zip(columns, names, strict=False):
-                        column.append(fields.get(name))
-                    whole = bytes(block)
-                    payload = whole[whole.index(b"\r\n\r\n") + 4 :]
-                    columns[6].append(payload if fields["WARC-Type"] == "response" else None)
-                record, kind, page, url, digest, refers, payload = columns
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(record, pa.string()),
-                        pa.array(kind, pa.string()),
-                        pa.array([p and int(p) for p in page], pa.int64()),
-                        pa.array(url, pa.string()),
-                        pa.array([d.removeprefix("sha1:") for d in digest], pa.string()),
-                        pa.array(refers, pa.string()),
-                        pa.array(payload, pa.binary()),
-                    ],
-                    ["record_id", "record_type", "page_id", "url", "payload_digest", "refers_to_record", "payload"],
-                )
+                rows, held = [], 0
+                for fields, block in parse_archive(pa.BufferReader(content.as_buffer())):
+                    payload = block[block.index(b"\r\n\r\n") + 4 :] if fields["WARC-Type"] == "response" else None
+                    rows.append((*[fields.get(name) for name in names], payload))
+                    held += len(block)
+                    if held >= READ_BYTES:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield batch_of(rows)
 
     files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(run, RECORD_SCHEMA)
