@@ -11,13 +11,17 @@ a threshold; linked documents form components.  The steps are:
    then on the full sets, and the links are joined into components.
 4. Most buckets now lie inside one component.  In the others, nodes of different
    components are compared with each other, in blocks of bounded size, so no link
-   between different components is missed because the pivot was a poor match.
+   between different components is missed because the pivot was a poor match.  Sets of
+   very different size cannot be similar, so only blocks of about the same set size
+   meet.  Signatures are compared first; full sets are fetched for nodes that still
+   have a likely partner.
 
 A pair at the threshold of 0.8 misses all 32 bands of five with a chance of 3 in a million.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -25,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from alignsort.llm.components import connected_components
@@ -40,6 +44,8 @@ MARGIN = 5.0
 BLOCK = 512
 #: Mean number of rows that one call compares; a pair of blocks is never split.
 ROWS_PER_BATCH = 2_000
+#: Block numbers that each class of set sizes has within a bucket.
+_BLOCK_NUMBERS = 1 << 24
 _CACHED_WORDS = 300_000
 
 
@@ -125,7 +131,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``band, bucket, node, pivot`` for every bucket that several nodes share.
+    """``band, bucket, node, n_shingles, pivot, pivot_shingles`` for every bucket that several nodes share.
 
     The pivot is the node with the smallest salted hash, so that a node meets
     different pivots in different bands.
@@ -134,11 +140,13 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     bands = F.array(
         *[F.xxhash64(F.lit(b), F.substring("signature", 1 + b * size, size)) for b in range(BANDS)]
     )
-    members = nodes.select("node", F.posexplode(bands).alias("band", "bucket"))
-    ranked = F.struct(F.xxhash64("bucket", "node").alias("h"), F.col("node").alias("pivot"))
+    members = nodes.select("node", "n_shingles", F.posexplode(bands).alias("band", "bucket"))
+    ranked = F.struct(
+        F.xxhash64("bucket", "node").alias("h"), F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_shingles")
+    )
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(ranked).alias("first"))
     return members.join(
-        shared.filter("n > 1").select("bucket", F.col("first.pivot").alias("pivot")), "bucket"
+        shared.filter("n > 1").select("bucket", "first.pivot", "first.pivot_shingles"), "bucket"
     )
 
 
@@ -170,48 +178,62 @@ def _pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 )
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = members.filter("node <> pivot").select(F.col("node").alias("u"), F.col("pivot").alias("v")).distinct()
+    sizes = ("n_shingles", "pivot_shingles")
+    alike = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    pairs = members.filter("node <> pivot").filter(alike).select(F.col("node").alias("u"), F.col("pivot").alias("v")).distinct()
     one = sets.select(F.col("node").alias("u"), F.col("signature").alias("sig_a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("node").alias("v"), F.col("signature").alias("sig_b"), F.col("shingles").alias("set_b"))
     return pairs.join(one, "u").join(two, "v").mapInArrow(run, "u bigint, v bigint")
 
 
-def _open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
+def _open_blocks(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """The members of buckets that span several components, dealt to pairs of blocks.
 
+    A bucket is first divided into classes of set sizes.  Classes are so wide that similar sets
+    lie in the same class or in neighbouring ones, and only blocks of such classes meet.
     Nodes of a bucket's largest component need no comparison with each other, so only
     the other nodes are repeated, once for each block they meet.
     """
+    width = max(1.000001 * math.log(100 / percent), 1e-9)
     labelled = members.join(components.select("node", "component"), "node", "left").select(
-        "band", "bucket", "node", F.coalesce("component", "node").alias("component")
+        "band",
+        "bucket",
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        F.floor(F.log("n_shingles") / width).alias("size"),
     )
-    counts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    counts = labelled.groupBy("bucket", "component", "size").agg(F.count(F.lit(1)).alias("n"))
     open_buckets = (
-        counts.groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).alias("parts"),
-            F.sum("n").alias("all"),
-            F.max(F.struct("n", "component")).alias("top"),
-        )
+        counts.groupBy("bucket", "component")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component")).alias("top"))
         .filter("parts > 1")
-        .select(
-            "bucket",
-            F.col("top.component").alias("main"),
-            F.ceil((F.col("all") - F.col("top.n")) / BLOCK).cast("int").alias("others"),
-            F.ceil(F.col("top.n") / BLOCK).cast("int").alias("mains"),
-        )
+        .select("bucket", F.col("top.component").alias("main"))
     )
     is_main = F.col("component") == F.col("main")
-    place = F.when(is_main, F.col("others") + F.pmod(F.xxhash64("node"), "mains")).otherwise(
-        F.pmod(F.xxhash64("node"), "others")
+
+    def blocks(rows: Column, first: int) -> Column:
+        """Numbers of the blocks that hold the class's nodes of one kind."""
+        n = F.ceil(F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)) / BLOCK)
+        start = F.col("size") * _BLOCK_NUMBERS + first
+        return F.when(n > 0, F.sequence(start, start + n - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    classes = counts.join(open_buckets, "bucket").groupBy("bucket", "main", "size").agg(
+        blocks(~is_main, 0).alias("others"), blocks(is_main, _BLOCK_NUMBERS // 2).alias("mains")
     )
-    meets = F.when(is_main, F.sequence(F.lit(0), F.col("others") - 1)).otherwise(
-        F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1)
+    near = Window.partitionBy("bucket").orderBy("size").rangeBetween(-1, 1)
+    met = classes.withColumns(
+        {
+            "met_by_main": F.flatten(F.collect_list("others").over(near)),
+            "met_by_other": F.flatten(F.collect_list(F.concat("others", "mains")).over(near)),
+        }
     )
+    own = F.when(is_main, F.col("mains")).otherwise(F.col("others"))
     return (
-        labelled.join(open_buckets, "bucket")
-        .withColumn("block", place.cast("int"))
-        .withColumn("meets", F.explode(meets))
+        labelled.join(met, ["bucket", "size"])
+        .withColumn("block", F.get(own, F.pmod(F.xxhash64("node"), F.size(own)).cast("int")))
+        .withColumn("meets", F.explode(F.when(is_main, F.col("met_by_main")).otherwise(F.col("met_by_other"))))
         .select(
             "band",
             "bucket",
@@ -224,53 +246,80 @@ def _open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _block_links(
-    rows: pd.DataFrame, signatures: np.ndarray, sets: list[np.ndarray], percent: int
-) -> list[tuple[int, int]]:
-    """Links between nodes of different components in one pair of blocks, ordered by block.
+def _partners(
+    rows: pd.DataFrame, signatures: np.ndarray, component: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of one pair of blocks with the later rows that its signature makes likely partners.
 
-    A pair that shares several buckets is tested only in the first band on which it
-    agrees.  Once a link joins two components here, no more links between them are sought.
+    Rows are ordered by block.  Partners belong to another component, as ``component`` stands
+    when the row's turn comes.  A pair that shares several buckets is named only in the first
+    band on which it agrees.
     """
-    band, node, block = int(rows.band.iat[0]), rows.node.to_numpy(), rows.block.to_numpy()
-    component, low = rows.component.to_numpy().copy(), rows.low.iat[0]
+    band, low, block = int(rows.band.iat[0]), rows.low.iat[0], rows.block.to_numpy()
     # One byte of each minimum is enough for an estimate; with a minimum per row, all counts
     # of agreeing minima come from adding whole rows.
     marks = np.ascontiguousarray(signatures.astype(np.uint8).T)
-    least, links = int(_least_agreement(percent) * len(marks)), []
+    least = int(_least_agreement(percent) * len(marks))
     one_block = low == rows.high.iat[0]
     second = len(rows) if one_block else int((block == low).sum())
     for i in range(second):
         start = i + 1 if one_block else second
         agree = (marks[:, start:] == marks[:, i, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-        for j in start + np.nonzero((agree >= least) & (component[start:] != component[i]))[0]:
-            if component[i] == component[j]:
-                continue
-            same = signatures[i] == signatures[j]
-            first = same.reshape(BANDS, ROWS_PER_BAND).all(axis=1).argmax()
-            if first == band and _similar(sets[i], sets[j], percent):
-                links.append((node[i], node[j]))
-                component[component == component[j]] = component[i]
-    return links
-
+        found = start + np.nonzero((agree >= least) & (component[start:] != component[i]))[0]
+        if len(found):
+            same = (signatures[found] == signatures[i]).reshape(-1, BANDS, ROWS_PER_BAND).all(axis=2)
+            yield i, found[same.argmax(axis=1) == band]
 
-def _batch_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The links of every pair of blocks in ``rows``.
 
-    Most buckets hold a few nodes, so many pairs of blocks share one call.
-    """
+def _pairs_of_blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of each pair of blocks; most buckets hold a few nodes, so many pairs share one call."""
     keys = ["bucket", "low", "high"]
     rows = rows.sort_values([*keys, "block", "node"], ignore_index=True)
-    signatures = np.stack([np.frombuffer(x, np.uint32) for x in rows.signature])
-    sets = [np.frombuffer(x, np.uint64) for x in rows.shingles]
-    places, links = rows[keys].to_numpy(), []
+    places = rows[keys].to_numpy()
     cuts = 1 + np.nonzero((places[1:] != places[:-1]).any(axis=1))[0]
-    ids = rows[["band", "node", "component", "block", "low", "high"]]
     for lo, hi in pairwise([0, *cuts.tolist(), len(rows)]):
-        links += _block_links(ids.iloc[lo:hi], signatures[lo:hi], sets[lo:hi], percent)
+        yield rows.iloc[lo:hi]
+
+
+def _signatures(rows: pd.DataFrame) -> np.ndarray:
+    return np.stack([np.frombuffer(x, np.uint32) for x in rows.signature])
+
+
+def _likely_rows(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The rows that have a likely partner in their pair of blocks, without signatures."""
+    kept = []
+    for pair in _pairs_of_blocks(rows):
+        likely = np.zeros(len(pair), bool)
+        for i, found in _partners(pair, _signatures(pair), pair.component.to_numpy(), percent):
+            likely[found] = True
+            likely[i] |= len(found) > 0
+        kept.append(pair[likely])
+    return pd.concat(kept).drop(columns=["signature", "batch"])
+
+
+def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between nodes of different components in every pair of blocks in ``rows``.
+
+    Once a link joins two components in a pair of blocks, no more links between them are sought there.
+    """
+    links = []
+    for pair in _pairs_of_blocks(rows):
+        node, component = pair.node.to_numpy(), pair.component.to_numpy().copy()
+        sets = [np.frombuffer(x, np.uint64) for x in pair.shingles]
+        for i, found in _partners(pair, _signatures(pair), component, percent):
+            for j in found:
+                if component[i] != component[j] and _similar(sets[i], sets[j], percent):
+                    links.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
     return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
 
 
+def _by_batch(blocks: DataFrame, values: DataFrame) -> GroupedData:
+    """``blocks`` with the nodes' ``values``, grouped so that a call gets whole pairs of blocks."""
+    batch = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(1 + blocks.count() // ROWS_PER_BATCH))
+    return blocks.withColumn("batch", batch).join(values, "node").groupBy("batch")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents: ``doc_id, n_shingles, component_id, kept``.
 
@@ -285,7 +334,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = pin(
         found.filter("set_key IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")),
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "nodes",
     )
     members = pin(_bucket_members(nodes), "buckets")
@@ -294,11 +343,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = pin(_pivot_links(members, sets, percent), "links")
     components = pin(connected_components(links), "components")
 
-    blocks = pin(_open_blocks(members, components), "blocks")
-    batch = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(1 + blocks.count() // ROWS_PER_BATCH))
-    more = blocks.join(sets, "node").groupBy(batch.alias("batch")).applyInPandas(
-        lambda rows: _batch_links(rows, percent), "u bigint, v bigint"
+    blocks = pin(_open_blocks(members, components, percent), "blocks")
+    likely = pin(
+        _by_batch(blocks, nodes.select("node", "signature")).applyInPandas(
+            lambda rows: _likely_rows(rows, percent), blocks.schema
+        ),
+        "likely",
     )
+    more = _by_batch(likely, sets).applyInPandas(lambda rows: _block_links(rows, percent), "u bigint, v bigint")
     components = connected_components(links.union(more))
     labels = nodes.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")
