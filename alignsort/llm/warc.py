@@ -26,6 +26,7 @@ from alignsort.operators.ordering import pin
 
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 2_000
+FILE_BYTES = 1 << 30  # payload bytes that a file holds at most, unless one record is larger
 READ_BYTES = 16 << 20  # payload bytes that a reader hands on at a time
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -108,22 +109,44 @@ def warc_records(typed: DataFrame, date: Column) -> DataFrame:
     )
 
 
+def _size_classes(largest: int, records_per_file: int, file_bytes: int) -> Iterator[tuple[int, int, int]]:
+    """Ranges of payload sizes, ``(above, up to, records per file)``, that cover sizes up to ``largest``.
+
+    No file of a range can pass ``file_bytes``, except where one record does so alone.
+    """
+    above, records = -1, records_per_file
+    while above < largest:
+        up_to = file_bytes // records if records > 1 else max(largest, file_bytes)
+        yield above, up_to, records
+        above, records = up_to, max(1, records // 16)
+
+
 def write_warc(
-    pages: DataFrame, path: str, date: Column | None = None, least_bytes: int = 0, records_per_file: int = RECORDS_PER_FILE
+    pages: DataFrame,
+    path: str,
+    date: Column | None = None,
+    least_bytes: int = 0,
+    records_per_file: int = RECORDS_PER_FILE,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write ``pages(page_id, url, html)`` as WARC files in the new folder ``path``.
 
     A null ``html`` is an empty payload, and a null ``url`` leaves its header line out.  Rows
     that repeat a ``page_id`` become records with the same id.  ``date`` is every record's
-    WARC-Date, by default the current time.  A file holds at most ``records_per_file`` records;
-    take fewer where pages are very large, as a packed file must stay below 2 GB to be read.  Each file is one gzip
-    stream; tools that expect a stream per record need it unpacked first.
+    WARC-Date, by default the current time.  A file holds at most ``records_per_file`` records and
+    ``file_bytes`` of payloads, as a packed file must stay below 2 GB to be read.  So large pages go to
+    files of their own with fewer records; a page above ``file_bytes`` fills a file alone.  Each file is
+    one gzip stream; tools that expect a stream per record need it unpacked first.
+    Fails when ``path`` exists.
     """
     date = F.current_timestamp() if date is None else date
-    records = warc_records(record_types(pages, least_bytes), date)
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(
-        path, compression="gzip"
-    )
+    typed = record_types(pages, least_bytes)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    for above, up_to, records in _size_classes(largest, records_per_file, file_bytes):
+        sized = typed.filter((F.col("payload_bytes") > above) & (F.col("payload_bytes") <= up_to))
+        warc_records(sized, date).write.mode("errorifexists" if above < 0 else "append").option(
+            "lineSep", RECORD_END
+        ).option("maxRecordsPerFile", records).text(path, compression="gzip")
 
 
 def parse_archive(packed: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

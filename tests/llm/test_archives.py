@@ -41,6 +41,17 @@ def test_empty_tables_and_repeated_ids(spark, work_dir, rows):
     assert [r.record_type for r in found] == ["response"] * len(rows)
 
 
+def test_files_hold_a_bounded_size(spark, work_dir):
+    sizes = {k: 5_001 if k == 50 else 90 * (k % 9) for k in range(100)}
+    rows = [(k, "u", f"{k:03}" * (n // 3)) for k, n in sizes.items()]
+    warc.write_warc(spark.createDataFrame(rows, PAGES).coalesce(1), f"{work_dir}/w", records_per_file=20, file_bytes=2_000)
+    files = spark.read.format("binaryFile").load(f"{work_dir}/w").select("content").collect()
+    held = [[len(block.split(b"\r\n\r\n", 1)[1]) for _, block in warc.parse_archive(pa.BufferReader(f.content))] for f in files]
+    assert all(sum(file) <= 2_000 or len(file) == 1 for file in held)
+    assert sorted(n for file in held for n in file if n) == sorted(n for n in sizes.values() if n)
+    assert max(map(len, held)) <= 20
+
+
 def test_unpacked_archives_are_read_too():
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
     found = list(warc.parse_archive(pa.BufferReader(record * 2)))
