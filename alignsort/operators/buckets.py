@@ -110,17 +110,17 @@ def sizes_with_empty(
     )
 
 
-def balance(bucketed: DataFrame, n_parts: int, layout: str, bucket_col: str = "bucket") -> DataFrame:
-    """Per file: records, the largest part and ``largest / mean`` for one layout."""
-    per_part = bucketed.groupBy("file_id", bucket_col).agg(F.count(F.lit(1)).alias("_n"))
-    return per_part.groupBy("file_id").agg(
-        F.sum("_n").cast("bigint").alias("n_records"), F.max("_n").alias("largest")
-    ).select(
-        "file_id",
-        F.lit(layout).alias("layout"),
-        F.lit(n_parts).cast("int").alias("n_parts"),
-        "n_records",
-        "largest",
-        (F.col("n_records") / F.lit(n_parts)).alias("mean"),
-        (F.col("largest") / (F.col("n_records") / F.lit(n_parts))).alias("skew"),
+def balance(bucketed: DataFrame) -> DataFrame:
+    """Per file and layout: records, the largest part and ``largest / mean``.
+
+    ``bucketed`` has ``file_id, layout, n_parts, bucket`` for every record and layout.
+    """
+    keys = ["file_id", "layout", "n_parts"]
+    mean = F.col("n_records") / F.col("n_parts")
+    return (
+        bucketed.groupBy(*keys, "bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys)
+        .agg(F.sum("_n").cast("bigint").alias("n_records"), F.max("_n").alias("largest"))
+        .select(*keys, "n_records", "largest", mean.alias("mean"), (F.col("largest") / mean).alias("skew"))
     )

@@ -18,11 +18,7 @@ from alignsort.operators.lines import claimed_order
 from alignsort.operators.ordering import default_partitions, pin, range_sorted
 from alignsort.operators.validation import valid_files
 from alignsort.plans.coordinate import COORDINATE_ORDER, coordinate_records, with_aligned_buckets
-from alignsort.plans.position import (
-    fixed_width_buckets,
-    proportional_buckets,
-    two_tier_buckets,
-)
+from alignsort.plans.position import fixed_width_buckets
 
 HOT_KEYS = 10  # keys listed per file by hot_sort_keys
 BOUNDARY_ACCURACY = 10000  # percentile sketch accuracy: rank error at most N / 10000
@@ -186,21 +182,31 @@ def partition_balance_report(lines: DataFrame) -> DataFrame:
     """Per valid file with records and per arithmetic layout: largest part over mean part.
 
     Layouts: ``aligned`` (2700 parts), ``fixed`` (10), ``two_tier`` (20) and
-    ``proportional`` (2700), each with its default part count.
+    ``proportional`` (2700), each with its default part count.  One pass over the records
+    finds the largest POS, and a second one places each record in all four layouts.
     """
-    valid = coordinate_records(lines).select("file_id").distinct()
-    aligned = with_aligned_buckets(coordinate_records(lines), lines, buckets.ALIGNED_PARTS)
-    fixed = fixed_width_buckets(lines).join(valid, "file_id", "left_semi")
-    tiered = two_tier_buckets(lines).join(valid, "file_id", "left_semi")
-    scaled = proportional_buckets(lines).join(valid, "file_id", "left_semi")
-    return (
-        buckets.balance(aligned, buckets.ALIGNED_PARTS, "aligned")
-        .unionByName(buckets.balance(fixed, buckets.FIXED_PARTS, "fixed"))
-        .unionByName(
-            buckets.balance(tiered, buckets.TWO_TIER_PARTS + buckets.TWO_TIER_SHIFT, "two_tier")
-        )
-        .unionByName(buckets.balance(scaled, buckets.PROPORTIONAL_PARTS, "proportional"))
-    )
+    records = coordinate_records(lines).select("file_id", "pos", "sort_key")
+    tops = pin(records.groupBy("file_id").agg(F.max("pos").alias("max_pos")), "max-positions")
+    keyed = with_aligned_buckets(records, lines).join(tops, "file_id")
+    ten = buckets.fixed_width("max_pos", buckets.FIXED_PARTS)
+    tiers = buckets.fixed_width("max_pos", buckets.TWO_TIER_PARTS)
+    layouts = {
+        "aligned": (buckets.ALIGNED_PARTS, F.col("bucket")),
+        "fixed": (buckets.FIXED_PARTS, buckets.fixed_bucket("pos", ten, buckets.FIXED_PARTS)),
+        "two_tier": (
+            buckets.TWO_TIER_PARTS + buckets.TWO_TIER_SHIFT,
+            buckets.two_tier_bucket("pos", tiers, buckets.TWO_TIER_PARTS),
+        ),
+        "proportional": (
+            buckets.PROPORTIONAL_PARTS,
+            buckets.proportional_bucket("pos", "max_pos", buckets.PROPORTIONAL_PARTS),
+        ),
+    }
+    parts = [
+        F.struct(F.lit(name).alias("layout"), F.lit(n).alias("n_parts"), bucket.alias("bucket"))
+        for name, (n, bucket) in layouts.items()
+    ]
+    return buckets.balance(keyed.select("file_id", F.inline(F.array(*parts))))
 
 
 def sampled_partition_balance(
