@@ -60,7 +60,7 @@ def compare_redeliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
 
 def sorted_by_file(lines: DataFrame) -> DataFrame:
     """Valid files' records in coordinate order: ``file_id, seq, sort_key, line``."""
-    ordered = sequence_within(coordinate_records(lines), ["file_id"], COORDINATE_ORDER)
+    ordered = sequence_within(coordinate_records(lines), ["file_id"], COORDINATE_ORDER, once=True)
     return ordered.select("file_id", "seq", "sort_key", "line")
 
 
@@ -183,5 +183,6 @@ def merge_sample_files_by_coordinate(deliveries: DataFrame, lines: DataFrame) ->
         records,
         ["sample", "dictionary_id"],
         ["sort_key", "ordinal", "line", "file_id", "line_no"],
+        once=True,
     )
     return ordered.select("sample", "dictionary_id", "seq", "file_id", "sort_key", "line")

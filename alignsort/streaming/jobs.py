@@ -27,8 +27,8 @@ from pyspark.sql.utils import AnalysisException
 from alignsort.functions import sam
 from alignsort.operators.validation import bad_lines, file_status
 from alignsort.plans.coordinate import COORDINATE_ORDER, coordinate_records
-from alignsort.operators.ordering import sequence_within
-from alignsort.sources.tables import SAM_FILES_SCHEMA, SAM_LINES_SCHEMA, lines_once
+from alignsort.operators.ordering import pin, sequence_within
+from alignsort.sources.tables import SAM_FILES_SCHEMA, SAM_LINES_SCHEMA
 
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -181,10 +181,10 @@ def start_sort_new_files(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_ids = batch.select("file_id").distinct()
+        new_ids = pin(batch.select("file_id").distinct(), "new-files")
         raw = spark.read.schema(SAM_LINES_SCHEMA).parquet(lines_path)
-        lines = lines_once(raw.join(new_ids, "file_id", "left_semi"))
-        ordered = sequence_within(coordinate_records(lines), ["file_id"], COORDINATE_ORDER)
+        lines = raw.join(new_ids, "file_id", "left_semi")
+        ordered = sequence_within(coordinate_records(lines), ["file_id"], COORDINATE_ORDER, once=True)
         (
             ordered.select("file_id", "seq", "sort_key", "line")
             .write.mode("overwrite")
@@ -194,7 +194,7 @@ def start_sort_new_files(
         )
         invalid = file_status(lines).where(F.col("status") == "invalid").select("file_id")
         _write_batch(
-            bad_lines(lines).join(invalid, "file_id", "left_semi"), f"{out_dir}/quarantine", batch_id
+            bad_lines(lines).distinct().join(invalid, "file_id", "left_semi"), f"{out_dir}/quarantine", batch_id
         )
 
     writer = landed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
