@@ -1,6 +1,7 @@
 """Positions where a file's reads disagree on the base.
 
-Reads are first put into ranges of the genome, so that the letters on one position are counted where they are laid out
+A site needs several reads.  The genome is cut into short stretches, and reads are laid out only on those that enough
+reads touch.  They are first put into ranges of the genome, so that the letters on one position are counted where they are laid out
 and only one row per position and range is shuffled, however deep the coverage.  A position that very many reads
 start at is spread over several ranges; its counts are added up afterwards.
 """
@@ -11,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alignsort.functions import sam
-from alignsort.operators.ordering import default_partitions
+from alignsort.operators.ordering import pin, range_sorted
 from alignsort.plans.coverage import covering_records
 
 LEAST_QUALITY = 13
 LEAST_COUNT = 2
 LEAST_SHARE = 5  # a letter makes up at least one in this many
+LEAST_READS = 2 * LEAST_COUNT  # two letters
+STRETCH = 256  # positions
 _LETTERS = "ACGT"
 
 
@@ -39,20 +42,29 @@ def letter_positions(pos: Column, cigar: Column) -> Column:
 
 
 def counted_letters(lines: DataFrame, n: int | None = None) -> DataFrame:
-    """``file_id, rname, pos, letter``: every letter of a covering read that is sure enough and within its contig."""
+    """``file_id, rname, pos, letter``: the letters of covering reads that are sure enough and within their contig.
+
+    Stretches that fewer than ``LEAST_READS`` reads touch are left out, as no site lies there.  Loader copies count once.
+    """
     records = covering_records(lines, sam.field(9).alias("seq"), sam.field(10).alias("qual")).where(
         (F.length("seq") == sam.cigar_length(F.col("cigar"), "MIS=X")) & (F.length("qual") >= F.length("seq"))
     )
-    near = records.repartitionByRange(n or default_partitions(lines), "file_id", "rname", "pos", "line_no")
+    stretch = ["file_id", "rname", "stretch"]
+    places = F.filter(letter_positions(F.col("pos"), F.col("cigar")), lambda at: at.isNotNull())
+    touched = F.explode(F.array_distinct(F.transform(places, lambda at: F.floor(at / STRETCH))))
+    busy = records.select("file_id", "rname", touched.alias("stretch")).groupBy(*stretch).count().where(F.col("count") >= LEAST_READS)
+    parts = records.withColumn("stretch", touched).join(pin(busy.drop("count"), "busy-stretches"), stretch)
+    near = range_sorted(parts, [*stretch, "pos", "line_no"], n, once=True)
     letters = F.arrays_zip(
         letter_positions(F.col("pos"), F.col("cigar")).alias("pos"),
         F.split("seq", "").alias("letter"),
         F.split("qual", "").alias("qual"),
     )
     return (
-        near.select("file_id", "rname", "contig_len", F.explode(letters).alias("at"))
+        near.select(*stretch, "contig_len", F.explode(letters).alias("at"))
         .where(
-            F.col("at.pos").between(F.lit(1), F.col("contig_len"))
+            (F.floor(F.col("at.pos") / STRETCH) == F.col("stretch"))
+            & F.col("at.pos").between(F.lit(1), F.col("contig_len"))
             & F.col("at.letter").isin(*_LETTERS, *_LETTERS.lower())
             & (F.ascii("at.qual") - 33 >= LEAST_QUALITY)
         )
