@@ -10,6 +10,7 @@ fragment that was copied a million times is gathered into one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +47,10 @@ def quality_score(qualities: Column) -> Column:
 
 
 def template_ends(records: DataFrame) -> DataFrame:
-    """``file_id, qname, rname, reverse, start, score``: each record that tells where a fragment ends.
+    """``file_id, line_no, qname, rname, reverse, start, score``: each record that tells where a fragment ends.
 
     Records that are unplaced, unmapped, secondary or supplementary, or that lack a field or a readable FLAG or CIGAR, do not.
+    Loader copies of a record count once.
     """
     reverse = sam.flag().bitwiseAND(F.lit(REVERSE)) != 0
     placed = records.where(
@@ -59,12 +61,13 @@ def template_ends(records: DataFrame) -> DataFrame:
     )
     return placed.select(
         "file_id",
+        "line_no",
         sam.field(0).alias("qname"),
         "rname",
         reverse.alias("reverse"),
         unclipped_start(F.col("pos"), sam.cigar(), reverse).alias("start"),
         quality_score(sam.field(10)).alias("score"),
-    )
+    ).distinct()
 
 
 def duplicate_templates(records: DataFrame) -> DataFrame:
@@ -112,9 +115,12 @@ def with_duplicate_flag(line: Column, is_duplicate: Column) -> Column:
 def write_marked_records(lines: DataFrame, path: str, n: int | None = None) -> DataFrame:
     """Write each valid file's records in coordinate order with their duplicates marked, and return the marks.
 
-    Records go to ``path/file_id=<id>/``; fails when ``path`` exists.  Columns as :func:`mark_duplicate_reads`.
+    Records go to ``path/file_id=<id>/``, loader copies once; fails when ``path`` exists.  Columns as :func:`mark_duplicate_reads`.
     """
-    marked = pin(_marked(pin(coordinate_records(lines), "records")), "marked-records")
-    ordered = range_sorted(marked, ["file_id", *COORDINATE_ORDER], n)
-    write_text(ordered, path, with_duplicate_flag(F.col("line"), F.col("is_duplicate")), ["file_id"])
-    return marked.select("file_id", "line_no", "is_duplicate")
+    marked = _marked(coordinate_records(lines)).select("file_id", *COORDINATE_ORDER, "is_duplicate")
+    ordered = range_sorted(marked, ["file_id", *COORDINATE_ORDER], n, once=True).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_text(ordered, path, with_duplicate_flag(F.col("line"), F.col("is_duplicate")), ["file_id"])
+        return pin(ordered.select("file_id", "line_no", "is_duplicate"), "marks")
+    finally:
+        ordered.unpersist()

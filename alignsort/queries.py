@@ -337,7 +337,7 @@ def contig_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mark_duplicate_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which records repeat another read's fragment; also written as sorted text with their FLAGs set."""
-    return duplicates.write_marked_records(_shared_lines(spark, tables_dir), new_work_dir(spark, "marked"))
+    return duplicates.write_marked_records(_landed_lines(spark, tables_dir), new_work_dir(spark, "marked"))
 
 
 def find_variant_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
