@@ -392,7 +392,7 @@ def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coordinate_sort_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid file written complete, header first; returns the written lines in order."""
     out = new_work_dir(spark, "with-header")
-    coordinate.write_with_header(_shared_lines(spark, tables_dir), out)
+    coordinate.write_with_header(_landed_lines(spark, tables_dir), out)
     parts = read_parts(spark, out, "file_id bigint")
     return number_parts(parts, ["file_id"]).select(
         "file_id", "seq", F.col("line").startswith("@").alias("is_header"), "line"
