@@ -381,7 +381,7 @@ def coordinate_sort_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coordinate_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampled-layout coordinate sort: up to 3,000 ordered parts per file; returns the written order."""
-    lines = _shared_lines(spark, tables_dir)
+    lines = _landed_lines(spark, tables_dir)
     out = new_work_dir(spark, "sampled")
     coordinate.write_sorted_records(lines, out, n=buckets.SAMPLED_COORDINATE_PARTS)
     return coordinate.read_coordinate_parts(spark, out, lines).select(
