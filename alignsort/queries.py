@@ -509,7 +509,7 @@ def run_sort_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_sample_files_by_coordinate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample's current files with one contig dictionary, merged in coordinate order."""
     return deliveries.merge_sample_files_by_coordinate(
-        _deliveries(spark, tables_dir), _shared_lines(spark, tables_dir)
+        _deliveries(spark, tables_dir), _landed_lines(spark, tables_dir)
     )
 
 
