@@ -413,7 +413,7 @@ def _report_count(name: str, df: DataFrame) -> DataFrame:
 def position_sort_builtin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every position-valid file's records by POS with one total sort; logs the sorted count."""
     return _report_count(
-        "position_sort_builtin", position.position_sort_builtin(_shared_lines(spark, tables_dir))
+        "position_sort_builtin", position.position_sort_builtin(_landed_lines(spark, tables_dir))
     )
 
 
@@ -428,7 +428,7 @@ def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as 2,700 sampled ranges; logs the sorted count, returns the written order."""
     out = new_work_dir(spark, "position-sampled")
     n = position.write_position_sorted(
-        _shared_lines(spark, tables_dir), out, buckets.SAMPLED_POSITION_PARTS
+        _landed_lines(spark, tables_dir), out, buckets.SAMPLED_POSITION_PARTS
     )
     log.info("position_sort_sampled: %d records after sorting", n)
     return position.read_position_parts(spark, out).select("file_id", "seq", "pos", "line")
@@ -436,7 +436,7 @@ def position_sort_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def position_sort_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POS sort written as ten fixed-width parts of key, tab and line; returns the order."""
-    bucketed = position.fixed_width_buckets(_shared_lines(spark, tables_dir))
+    bucketed = position.fixed_width_buckets(_landed_lines(spark, tables_dir))
     ordered = position.write_bucket_sorted(bucketed, new_work_dir(spark, "fixed-width"), keyed=True)
     return ordered.select("file_id", "seq", "bucket", "pos", concat_key_line("pos").alias("out_line"))
 
